@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hrlens.operators import aggregates, lookups, rankings, sequences
+from hrlens.operators import aggregates, charts, lookups, metrics, rankings, sequences
 from hrlens.sources.tables import read_hr_tables, scan_tables as _scan_tables
 
 
@@ -84,3 +84,83 @@ def top_bottom_jobs(spark: SparkSession, folder: str) -> DataFrame:
 
 def job_turnover_analysis(spark: SparkSession, folder: str) -> DataFrame:
     return aggregates.job_turnover_analysis(read_hr_tables(spark, folder))
+
+
+def department_salary_series(spark: SparkSession, folder: str) -> DataFrame:
+    return charts.department_salary_series(aggregates.department_salary_analysis(read_hr_tables(spark, folder)))
+
+
+def experience_salary_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return charts.experience_salary_trend(aggregates.job_experience_salary(read_hr_tables(spark, folder)))
+
+
+def hiring_trends(spark: SparkSession, folder: str) -> DataFrame:
+    return charts.hiring_trends(read_hr_tables(spark, folder).employees)
+
+
+def turnover_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    return charts.turnover_ranking(aggregates.job_turnover_analysis(read_hr_tables(spark, folder)))
+
+
+def tenure_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    return charts.tenure_histogram(sequences.tenure_values(read_hr_tables(spark, folder)))
+
+
+def salary_band_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    return charts.salary_band_ranking(aggregates.salary_distribution(read_hr_tables(spark, folder)))
+
+
+def location_salary_points(spark: SparkSession, folder: str) -> DataFrame:
+    return charts.location_salary_points(aggregates.location_headcount(read_hr_tables(spark, folder)))
+
+
+def salary_growth_buckets(spark: SparkSession, folder: str) -> DataFrame:
+    return charts.salary_growth_buckets(sequences.salary_growth(read_hr_tables(spark, folder)))
+
+
+def top_earners(spark: SparkSession, folder: str) -> DataFrame:
+    return charts.top_earners(rankings.top_salaries(read_hr_tables(spark, folder)))
+
+
+def _kpi_frames(tables) -> dict[str, DataFrame]:
+    return {
+        "total_employees": metrics.kpi_total_employees(tables.employees),
+        "max_salary": metrics.kpi_max_salary(
+            aggregates.job_salary_statistics(tables, with_median=False), tables.employees
+        ),
+        "largest_department": metrics.kpi_largest_department(
+            aggregates.department_salary_analysis(tables), tables.employees
+        ),
+        "highest_turnover_role": metrics.kpi_highest_turnover_role(aggregates.job_turnover_analysis(tables)),
+        "average_tenure": metrics.kpi_average_tenure(sequences.tenure_values(tables), tables.employees),
+        "top_location": metrics.kpi_top_location(aggregates.location_headcount(tables), tables.employees),
+    }
+
+
+def kpi_total_employees(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics.kpi_total_employees(read_hr_tables(spark, folder).employees)
+
+
+def kpi_max_salary(spark: SparkSession, folder: str) -> DataFrame:
+    return _kpi_frames(read_hr_tables(spark, folder))["max_salary"]
+
+
+def kpi_largest_department(spark: SparkSession, folder: str) -> DataFrame:
+    return _kpi_frames(read_hr_tables(spark, folder))["largest_department"]
+
+
+def kpi_highest_turnover_role(spark: SparkSession, folder: str) -> DataFrame:
+    return _kpi_frames(read_hr_tables(spark, folder))["highest_turnover_role"]
+
+
+def kpi_average_tenure(spark: SparkSession, folder: str) -> DataFrame:
+    return _kpi_frames(read_hr_tables(spark, folder))["average_tenure"]
+
+
+def kpi_top_location(spark: SparkSession, folder: str) -> DataFrame:
+    return _kpi_frames(read_hr_tables(spark, folder))["top_location"]
+
+
+def kpi_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """All six headline metrics of the tables in one row."""
+    return metrics.kpi_summary(**_kpi_frames(read_hr_tables(spark, folder)))

@@ -8,12 +8,16 @@ serve as an independent statement of each job's expected output.
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 
 _PACKAGES = ("hrlens.operators", "hrlens.sources", "hrlens.plans")
 
 
-def reference_sql(name: str) -> str:
+_INCLUDE = re.compile(r"@report\((\w+)\)")
+
+
+def _raw(name: str) -> str:
     for package in _PACKAGES:
         candidate = resources.files(package) / "sql" / f"{name}.sql"
         if candidate.is_file():
@@ -21,6 +25,12 @@ def reference_sql(name: str) -> str:
     raise KeyError(f"no reference SQL named {name}")
 
 
+def reference_sql(name: str) -> str:
+    """The statement for ``name``; ``@report(other)`` inside it stands for other's statement."""
+    text = _raw(name)
+    return _INCLUDE.sub(lambda m: "(\n" + reference_sql(m.group(1)) + "\n)", text)
+
+
 def available() -> list[str]:
     names = []
     for package in _PACKAGES:
