@@ -76,12 +76,12 @@ def parse_day_month_year(text: Column) -> Column:
     yy = F.regexp_extract(text, pattern, 3).cast("int")
     year = F.when(yy < TWO_DIGIT_YEAR_PIVOT, yy + 2000).otherwise(yy + 1900)
     iso = F.format_string("%04d-%02d-%02d", year, month, day)
-    return F.when(matched & (month > 0), F.try_to_date(iso, F.lit("yyyy-MM-dd")))
+    return F.when(matched & (month > 0), F.try_to_date(iso, "yyyy-MM-dd"))
 
 
 def parse_iso_date(text: Column) -> Column:
     """Reads a four-digit-year ISO date 'YYYY-MM-DD'; anything else gives NULL."""
-    return F.when(text.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(text, F.lit("yyyy-MM-dd")))
+    return F.when(text.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def parse_lenient_date(text: Column) -> Column:

@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hrlens.operators import aggregates, charts, lookups, metrics, rankings, sequences
+from hrlens.operators import aggregates, charts, cleaning, lookups, metrics, rankings, sequences
+from hrlens.sources import extract
 from hrlens.sources.tables import read_hr_tables, scan_tables as _scan_tables
 
 
@@ -164,3 +165,75 @@ def kpi_top_location(spark: SparkSession, folder: str) -> DataFrame:
 def kpi_summary(spark: SparkSession, folder: str) -> DataFrame:
     """All six headline metrics of the tables in one row."""
     return metrics.kpi_summary(**_kpi_frames(read_hr_tables(spark, folder)))
+
+
+def _extract(spark: SparkSession, folder: str) -> DataFrame:
+    return extract.read_staff_extract(spark, folder)
+
+
+def _clean_extract_text(spark: SparkSession, folder: str) -> DataFrame:
+    fields = extract.EXTRACT_FIELDS
+    return cleaning.clean_strings(cleaning.nullify_tokens(_extract(spark, folder), fields), fields)
+
+
+def nullify_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Extract lines with whole-value missing-data tokens turned into NULL."""
+    return cleaning.nullify_tokens(_extract(spark, folder), extract.EXTRACT_FIELDS)
+
+
+def clean_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """Extract lines after token nulling and string cleaning."""
+    return _clean_extract_text(spark, folder)
+
+
+def parse_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Hire and exit dates of the cleaned extract lines."""
+    cleaned = cleaning.parse_dates(_clean_extract_text(spark, folder), extract.EXTRACT_DATES)
+    return cleaned.select("source_file", "line_no", "hire_date", "exit_date")
+
+
+def coerce_numerics(spark: SparkSession, folder: str) -> DataFrame:
+    """Salary, rating and bonus of the cleaned extract lines as numbers."""
+    cleaned = cleaning.coerce_numerics(_clean_extract_text(spark, folder), extract.EXTRACT_NUMBERS)
+    return cleaned.select("source_file", "line_no", "salary", "performance_rating", "bonus")
+
+
+def clean_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Every extract line cleaned and typed."""
+    return extract.clean_extract(_extract(spark, folder))
+
+
+def validate_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Presence and NULL / unreadable counts of the checked columns of the cleaned extract."""
+    return cleaning.validate_report(
+        _clean_extract_text(spark, folder),
+        ["employee_id", "last_name", "job_title", "hire_date", "exit_date", "salary", "bonus"],
+        numeric=["salary", "bonus"],
+        dates=["hire_date", "exit_date"],
+    )
+
+
+def drop_incomplete(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned extract lines having employee id, hire date and salary."""
+    complete = cleaning.drop_incomplete(extract.clean_extract(_extract(spark, folder)), ["employee_id", "hire_date", "salary"])
+    return complete.select("source_file", "line_no", "employee_id", "hire_date", "salary")
+
+
+def load_csv_directory(spark: SparkSession, folder: str) -> DataFrame:
+    """Tables loaded from each export folder of the extract, with their line counts."""
+    return extract.load_csv_directory(_extract(spark, folder))
+
+
+def ingest_staff_extract(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned, typed lines of the extract's .csv files, each with its table name."""
+    return extract.ingest_staff_extract(_extract(spark, folder))
+
+
+def extract_headline_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Headline metrics of each export folder computed from its employee dump."""
+    return extract.extract_headline_metrics(extract.ingest_staff_extract(_extract(spark, folder)))
+
+
+def extract_hiring_trends(spark: SparkSession, folder: str) -> DataFrame:
+    """Hires per export folder and calendar year from the cleaned employee dumps."""
+    return extract.extract_hiring_trends(extract.ingest_staff_extract(_extract(spark, folder)))
