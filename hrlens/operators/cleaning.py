@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from hrlens.functions.dates import parse_lenient_date
 from hrlens.functions.text import MISSING_TOKENS, clean_string, nullify_token, parse_number
-from hrlens.schemas import normalized_header
+from hrlens.schemas import column_for_header, normalized_header
 
 # Columns read as dates wherever a table has them.
 DATE_COLUMNS = ["hire_date", "start_date", "end_date", "date_of_birth", "exit_date", "last_promotion_date"]
@@ -165,3 +165,27 @@ def cast_to_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
             for c in df.columns
         ]
     )
+
+
+def restore_report_types(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """Turns a report read back as text (headers already normalized) into its own types.
+
+    Headers map back to the report's column names (``growth_%`` -> growth_pct).
+    Date and number columns go through the cleaning rules -- missing tokens,
+    trimming, lenient date or number parsing -- and are cast to the report's
+    types. Text columns are kept exactly as read: the writer quoted them, so
+    padding, quotes and texts such as 'N/A' are real values, not dirt.
+    """
+    renamed = df.toDF(*[column_for_header(c, schema) or c for c in df.columns])
+    types = {f.name: f.dataType for f in schema.fields}
+    out = {}
+    for name in renamed.columns:
+        dtype = types.get(name)
+        if dtype is None or isinstance(dtype, T.StringType):
+            continue
+        text = clean_string(nullify_token(F.col(f"`{name}`")))
+        if isinstance(dtype, T.DateType):
+            out[name] = parse_lenient_date(text)
+        else:
+            out[name] = parse_number(text).cast(dtype)
+    return _replace(renamed, out)

@@ -84,12 +84,16 @@ def kpi_largest_department(
     return _labelled(frame, text_or_na(F.col("value")))
 
 
-def kpi_highest_turnover_role(turnover: DataFrame) -> DataFrame:
-    """Job title with the highest turnover rate (ties: lowest title); no other source."""
+def kpi_highest_turnover_role(turnover: DataFrame | None, host: DataFrame | None = None) -> DataFrame:
+    """Job title with the highest turnover rate (ties: lowest title); no other source.
+
+    ``host`` only carries the NULL row when the turnover report is unavailable.
+    """
     if _has(turnover, "job_title", "turnover_rate"):
         frame = turnover.agg(_arg_best("job_title", "turnover_rate", "job_title"))
     else:
-        frame = turnover.agg(F.lit(None).cast("string"))
+        base = turnover if turnover is not None else host
+        frame = base.agg(F.lit(None).cast("string"))
     frame = frame.toDF("value").select(F.col("value").cast("string").alias("value"))
     return _labelled(frame, text_or_na(F.col("value")))
 

@@ -10,7 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hrlens.operators import aggregates, charts, cleaning, lookups, metrics, rankings, sequences
-from hrlens.sources import extract
+from hrlens.plans import dashboard, publish
+from hrlens.reference_sql import reference_sql
+from hrlens.session import fresh_output_folder
+from hrlens.sources import exports, extract
 from hrlens.sources.tables import read_hr_tables, scan_tables as _scan_tables
 
 
@@ -237,3 +240,61 @@ def extract_headline_metrics(spark: SparkSession, folder: str) -> DataFrame:
 def extract_hiring_trends(spark: SparkSession, folder: str) -> DataFrame:
     """Hires per export folder and calendar year from the cleaned employee dumps."""
     return extract.extract_hiring_trends(extract.ingest_staff_extract(_extract(spark, folder)))
+
+
+def _fresh(spark: SparkSession, label: str) -> str:
+    return fresh_output_folder(spark, label)
+
+
+def publish_all_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Publishes every output of the tables into a new folder under the shared folder."""
+    return publish.publish_all_reports(read_hr_tables(spark, folder), _fresh(spark, "reports"))
+
+
+def refresh_dashboard(spark: SparkSession, folder: str) -> DataFrame:
+    """Publishes the reports, reads the folder back and returns the headline metric row."""
+    out = _fresh(spark, "reports")
+    publish.publish_all_reports(read_hr_tables(spark, folder), out)
+    return dashboard.refresh_dashboard(spark, out).metrics
+
+
+def normalize_headers(spark: SparkSession, folder: str) -> DataFrame:
+    """Header fields of every published output and the column names they normalize to."""
+    out = _fresh(spark, "reports")
+    published = publish.publish_all_reports(read_hr_tables(spark, folder), out)
+    return publish.published_headers(spark, out, published)
+
+
+def export_employees(spark: SparkSession, folder: str) -> DataFrame:
+    return exports.export_employees(read_hr_tables(spark, folder), f"{_fresh(spark, 'dump')}/all_employees.csv")
+
+
+def export_departments(spark: SparkSession, folder: str) -> DataFrame:
+    return exports.export_departments(read_hr_tables(spark, folder), f"{_fresh(spark, 'dump')}/all_departments.csv")
+
+
+def export_department_rosters(spark: SparkSession, folder: str) -> DataFrame:
+    return exports.export_department_rosters(read_hr_tables(spark, folder), f"{_fresh(spark, 'rosters')}/rosters")
+
+
+def export_employee_directories(spark: SparkSession, folder: str) -> DataFrame:
+    return exports.export_employee_directories(
+        read_hr_tables(spark, folder), f"{_fresh(spark, 'directories')}/directories"
+    )
+
+
+def export_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes the result of an ad-hoc SQL query over the HR tables and reads it back."""
+    # The ad-hoc question asked here: headcount, payroll and latest hire per department name.
+    query = reference_sql("export_query")
+    return exports.export_query(spark, read_hr_tables(spark, folder), query, f"{_fresh(spark, 'export')}/headcount.csv")
+
+
+def write_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes the department salary analysis as a report file and reads it back."""
+    tables = read_hr_tables(spark, folder)
+    return exports.write_and_read_report(
+        aggregates.department_salary_analysis(tables),
+        "department_salary_analysis",
+        f"{_fresh(spark, 'report')}/department_salary_analysis.csv",
+    )
