@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -39,6 +40,13 @@ from hrlens.sources.tables import HrTables
 
 ROSTER_FOLDER = "rosters"
 
+# Reports written at the same time during a publish run.
+PARALLEL_REPORTS = 4
+
+
+def _publish_one(build: Callable[[HrTables], DataFrame], tables: HrTables, path: str) -> None:
+    write_report(build(tables), path)
+
 
 def report_builders(as_of: dt.date | str = DEFAULT_AS_OF) -> dict[str, Callable[[HrTables], DataFrame]]:
     """The thirteen published reports, in publishing order."""
@@ -85,8 +93,15 @@ def publish_all_reports(tables: HrTables, folder: str, as_of: dt.date | str = DE
         partitioned_with_headers(spark, roster_rows, shared.departments, f"{folder}/{ROSTER_FOLDER}")
         export_employees(shared, f"{folder}/all_employees.csv")
         export_departments(shared, f"{folder}/all_departments.csv")
-        for name, build in report_builders(as_of).items():
-            write_report(build(shared), f"{folder}/{name}.csv")
+        # The reports are independent: they run as concurrent Spark jobs, so the
+        # cluster is not idle while one small report finishes its last task.
+        builders = report_builders(as_of)
+        with ThreadPoolExecutor(max_workers=min(PARALLEL_REPORTS, len(builders))) as pool:
+            futures = [
+                pool.submit(_publish_one, build, shared, f"{folder}/{name}.csv") for name, build in builders.items()
+            ]
+            for future in futures:
+                future.result()
     finally:
         employees.unpersist()
 
