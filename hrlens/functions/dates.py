@@ -14,9 +14,6 @@ from pyspark.sql import functions as F
 
 DEFAULT_AS_OF = dt.date(2025, 4, 1)
 
-# English month abbreviations, January first; their 1-based position is the month.
-MONTH_ABBREVIATIONS = ["JAN", "FEB", "MAR", "APR", "MAY", "JUN", "JUL", "AUG", "SEP", "OCT", "NOV", "DEC"]
-
 # Two-digit years below this pivot are 20xx, the rest 19xx.
 TWO_DIGIT_YEAR_PIVOT = 69
 
@@ -66,17 +63,13 @@ def parse_day_month_year(text: Column) -> Column:
     """Reads 'd-MON-yy' (one or two day digits, month abbreviation in any case).
 
     Years 00-68 are 2000-2068 and 69-99 are 1969-1999. Impossible days give NULL.
+    The layout is checked first; Spark's parser reads two-digit years as
+    2000-2099, so years from the pivot on move back a century.
     """
-    pattern = r"^(\d{1,2})-([A-Za-z]{3})-(\d{2})$"
-    matched = text.rlike(pattern)
-    day = F.regexp_extract(text, pattern, 1).cast("int")
-    month = F.array_position(
-        F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS]), F.upper(F.regexp_extract(text, pattern, 2))
-    ).cast("int")
-    yy = F.regexp_extract(text, pattern, 3).cast("int")
-    year = F.when(yy < TWO_DIGIT_YEAR_PIVOT, yy + 2000).otherwise(yy + 1900)
-    iso = F.format_string("%04d-%02d-%02d", year, month, day)
-    return F.when(matched & (month > 0), F.try_to_date(iso, "yyyy-MM-dd"))
+    parsed = F.try_to_date(text, "d-MMM-yy")
+    in_this_century = F.year(parsed) < F.lit(2000 + TWO_DIGIT_YEAR_PIVOT)
+    pivoted = F.when(in_this_century, parsed).otherwise(F.add_months(parsed, -1200))
+    return F.when(text.rlike(r"^\d{1,2}-[A-Za-z]{3}-\d{2}$"), pivoted)
 
 
 def parse_iso_date(text: Column) -> Column:

@@ -11,8 +11,15 @@ MISSING_TOKENS = ["NULL", "null", "", "NA", "N/A", "NaN", "nan"]
 # Values that still mean "missing" once whitespace and quotes are removed.
 LEFTOVER_MISSING = ["None", "<NA>"]
 
-# White space of any kind at either end of a value, Unicode included.
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+# White space characters trimmed from both ends of a value: the ASCII controls
+# tab, line feed, vertical tab, form feed, carriage return, the file/group/record/
+# unit separators, space, next line, no-break space and the Unicode space
+# separators, line and paragraph separators.
+WHITE_SPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 # A plain decimal number: optional sign, digits with an optional fraction (or a
 # bare fraction such as .4) and an optional exponent.
@@ -31,11 +38,11 @@ def nullify_token(value: Column, tokens: list[str] | None = None) -> Column:
 
 def clean_string(value: Column) -> Column:
     """Trims white space of any kind, deletes every double quote, then maps None/<NA> to NULL."""
-    stripped = F.regexp_replace(F.regexp_replace(value, _EDGE_SPACE, ""), '"', "")
+    stripped = F.replace(F.trim(value, F.lit(WHITE_SPACE)), F.lit('"'), F.lit(""))
     return F.when(~stripped.isin(LEFTOVER_MISSING), stripped)
 
 
 def parse_number(text: Column) -> Column:
     """Removes '$' and ',' and reads the rest as a double; anything not a plain number is NULL."""
-    bare = F.regexp_replace(text, r"[$,]", "")
+    bare = F.translate(text, "$,", "")
     return F.when(bare.rlike(NUMBER_PATTERN), bare.try_cast("double"))

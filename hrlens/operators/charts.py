@@ -40,7 +40,7 @@ def experience_salary_trend(experience_salary: DataFrame) -> DataFrame:
 
     The fit is over titles (already averaged), not over employees. slope,
     intercept and r2 repeat on every row; all are NULL with fewer than two
-    points or when every x is equal.
+    points or when every x is equal (r2 is 1 when every y is equal).
     """
     points = experience_salary.where(
         F.col("avg_experience_years").isNotNull() & F.col("avg_salary").isNotNull()
@@ -50,11 +50,31 @@ def experience_salary_trend(experience_salary: DataFrame) -> DataFrame:
         F.col("avg_salary").cast("double").alias("avg_salary"),
     )
     x, y = F.col("avg_experience_years"), F.col("avg_salary")
-    fit = points.agg(
+    # Exact decimal sums (x has one decimal place, y two) make the fit independent
+    # of row order and partitioning; only the final ratios are floating point.
+    xd = x.cast("decimal(20,1)")
+    yd = y.cast("decimal(20,2)")
+    sums = points.agg(
+        F.count(F.lit(1)).cast("decimal(20,0)").alias("n"),
+        F.sum(xd).alias("sx"),
+        F.sum(yd).alias("sy"),
+        F.sum(xd * xd).alias("sxx"),
+        F.sum(xd * yd).alias("sxy"),
+        F.sum(yd * yd).alias("syy"),
+    )
+    n = F.col("n")
+    cxx = (n * F.col("sxx") - F.col("sx") * F.col("sx")).cast("double")
+    cxy = (n * F.col("sxy") - F.col("sx") * F.col("sy")).cast("double")
+    cyy = (n * F.col("syy") - F.col("sy") * F.col("sy")).cast("double")
+    defined = (n >= 2) & (cxx != 0)
+    slope_value = F.when(defined, cxy / cxx)
+    fit = sums.select(
         F.struct(
-            F.regr_slope(y, x).alias("slope"),
-            F.regr_intercept(y, x).alias("intercept"),
-            F.regr_r2(y, x).alias("r2"),
+            slope_value.alias("slope"),
+            F.when(defined, (F.col("sy").cast("double") - slope_value * F.col("sx").cast("double")) / n.cast("double")).alias(
+                "intercept"
+            ),
+            F.when(defined, F.when(cyy == 0, F.lit(1.0)).otherwise((cxy * cxy) / (cxx * cyy))).alias("r2"),
         ).alias("fit")
     ).scalar()
     slope, intercept, r2 = fit.getField("slope"), fit.getField("intercept"), fit.getField("r2")
