@@ -96,15 +96,20 @@ def _manager_names(tables: HrTables) -> DataFrame:
     )
 
 
-def _directory_rows(staff: DataFrame, tables: HrTables) -> DataFrame:
+def _directory_rows(staff: DataFrame, tables: HrTables, narrow_managers: bool = False) -> DataFrame:
     jobs = tables.jobs.select("job_id", "job_title")
     departments = tables.departments.select("department_id", F.col("department_name").alias("department"))
     with_job = staff.join(jobs, "job_id", "inner").join(departments, "department_id", "inner")
     # The manager may sit in any department, so this is a join against all
-    # employees. Both sides are large: it is a shuffle join, and adaptive
-    # execution splits a manager with very many reports (a skewed key on the
-    # left side of a left outer join).
+    # employees: a shuffle join, where adaptive execution splits a manager with
+    # very many reports (a skewed key on the left side of a left outer join).
+    # For one department, the employee table is first cut down to the managers
+    # that department names (a semi join against its distinct manager ids, which
+    # Spark broadcasts when small), so the full table is scanned but not shuffled.
     managers = _manager_names(tables)
+    if narrow_managers:
+        wanted = with_job.select(F.col("manager_id").alias("_mgr_id")).where(F.col("_mgr_id").isNotNull()).distinct()
+        managers = managers.join(wanted, "_mgr_id", "left_semi")
     linked = with_job.join(managers, with_job["manager_id"] == managers["_mgr_id"], "left")
     return linked.select(
         "department_id",
@@ -127,7 +132,7 @@ def employee_directory(tables: HrTables, department_id: int = 50) -> DataFrame:
     phone is 'N/A' when missing and the manager 'No Manager' when there is none.
     """
     staff = tables.employees.where(F.col("department_id") == F.lit(department_id))
-    return _directory_rows(staff, tables).drop("department_id")
+    return _directory_rows(staff, tables, narrow_managers=True).drop("department_id")
 
 
 def employee_directories(tables: HrTables) -> DataFrame:

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -43,7 +44,13 @@ def materialize(df: DataFrame) -> DataFrame:
     that a lost executor never recomputes from the start.
     """
     ensure_checkpoint_folder(df.sparkSession)
-    return df.checkpoint(eager=True)
+    # Writing a checkpoint recomputes its input unless the input is cached, so the
+    # rows are kept for the duration of the write and released right after.
+    held = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return held.checkpoint(eager=True)
+    finally:
+        held.unpersist()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
