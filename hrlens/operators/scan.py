@@ -34,6 +34,14 @@ _POS = "_scan_local_pos"
 _ROWS = "_scan_block_rows"
 
 
+def block_count(spark) -> int:
+    """Number of blocks: the session's shuffle partition count, or the larger initial
+    partition count adaptive execution starts from, so blocks shrink as clusters
+    are configured for larger data."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return max(shuffle_partitions(spark), int(initial) if initial else 0)
+
+
 def scan_groups(
     df: DataFrame,
     group: list[str],
@@ -52,7 +60,7 @@ def scan_groups(
     """
     sums = sums or {}
     neighbours = neighbours or []
-    n_blocks = blocks or shuffle_partitions(df.sparkSession)
+    n_blocks = blocks or block_count(df.sparkSession)
 
     group_order = [F.col(g).asc_nulls_first() for g in group]
     ranged = df.repartitionByRange(n_blocks, *group_order, *order).withColumn(_BLOCK, F.spark_partition_id())

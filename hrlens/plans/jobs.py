@@ -14,6 +14,7 @@ from hrlens.plans import dashboard, publish
 from hrlens.reference_sql import reference_sql
 from hrlens.session import fresh_output_folder
 from hrlens.sources import exports, extract
+from hrlens.streaming import extract_stream
 from hrlens.sources.tables import read_hr_tables, scan_tables as _scan_tables
 
 
@@ -298,3 +299,17 @@ def write_report(spark: SparkSession, folder: str) -> DataFrame:
         "department_salary_analysis",
         f"{_fresh(spark, 'report')}/department_salary_analysis.csv",
     )
+
+
+def stream_extract_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingests the extract with the incremental (streaming) job and returns what it appended.
+
+    The stream processes every file available now, then stops; its checkpoint
+    sits beside the output, so a rerun would add only newly landed lines.
+    """
+    out = _fresh(spark, "stream")
+    query = extract_stream.start_extract_ingest(
+        spark, f"{folder.rstrip('/')}/staff_extract.parquet", f"{out}/clean", f"{out}/checkpoint"
+    )
+    query.awaitTermination()
+    return spark.read.parquet(f"{out}/clean").select(*extract.INGESTED_COLUMNS)

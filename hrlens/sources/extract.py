@@ -19,10 +19,11 @@ from hrlens.operators.cleaning import clean_table
 from hrlens.schemas import EXTRACT_FIELDS, STAFF_EXTRACT
 from hrlens.sources.tables import conform
 
-__all__ = ["EXTRACT_FIELDS", "EXTRACT_DATES", "EXTRACT_NUMBERS"]
+__all__ = ["EXTRACT_FIELDS", "EXTRACT_DATES", "EXTRACT_NUMBERS", "INGESTED_COLUMNS"]
 
 EXTRACT_DATES = ["hire_date", "exit_date"]
 EXTRACT_NUMBERS = ["salary", "performance_rating", "bonus"]
+INGESTED_COLUMNS = ["source_file", "line_no", "table_name", *EXTRACT_FIELDS]
 
 
 def read_staff_extract(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,9 +75,9 @@ def ingest_staff_extract(extract: DataFrame) -> DataFrame:
     Text fields are cleaned; hire and exit dates become dates; salary, rating and
     bonus become doubles; ids and commission stay cleaned text. Repeated lines stay.
     """
-    lines = csv_lines(extract).select("source_file", "line_no", "table_name", *EXTRACT_FIELDS)
+    lines = csv_lines(extract).select(*INGESTED_COLUMNS)
     cleaned = clean_table(lines, date_columns=EXTRACT_DATES, numeric_columns=EXTRACT_NUMBERS)
-    return cleaned.select("source_file", "line_no", "table_name", *EXTRACT_FIELDS)
+    return cleaned.select(*INGESTED_COLUMNS)
 
 
 def clean_extract(extract: DataFrame) -> DataFrame:

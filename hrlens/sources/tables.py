@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,6 +25,16 @@ from hrlens.schemas import BASE_TABLES
 TABLE_ORDER = ["regions", "countries", "locations", "departments", "jobs", "employees", "job_history"]
 
 
+# Whole years of service as a SQL function: months between the dates (whole when the
+# days of month match or both are month ends, else day difference / 31), / 12,
+# cut towards zero; a plain expression, so Spark inlines it into the query.
+TENURE_FUNCTION = """
+CREATE OR REPLACE TEMPORARY FUNCTION tenure_years(hire_date DATE, as_of DATE)
+RETURNS BIGINT
+RETURN CAST(months_between(as_of, hire_date, false) / 12 AS BIGINT)
+"""
+
+
 class SchemaMismatch(ValueError):
     """A stored table lacks a declared column or stores it with another type."""
 
@@ -43,9 +53,11 @@ class HrTables:
         return {name: getattr(self, name) for name in TABLE_ORDER}
 
     def register_views(self) -> None:
-        """Registers every table as a temporary view under its own name."""
+        """Registers every table as a temporary view under its own name, plus the SQL
+        function ``tenure_years(hire_date, as_of)`` for ad-hoc queries."""
         for name, df in self.as_dict().items():
             df.createOrReplaceTempView(name)
+        self.employees.sparkSession.sql(TENURE_FUNCTION)
 
 
 def conform(df: DataFrame, schema: T.StructType, table: str) -> DataFrame:
@@ -96,12 +108,3 @@ def scan_tables(tables: HrTables) -> DataFrame:
     for frame in counts[1:]:
         out = out.unionByName(frame)
     return out
-
-
-def null_safe_keys(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
-    """Join condition matching NULL to NULL on every key column."""
-    cond = None
-    for key in keys:
-        part = left[key].eqNullSafe(right[key])
-        cond = part if cond is None else cond & part
-    return cond

@@ -10,6 +10,7 @@ from edge_tables import edge_tables
 from pyspark.sql import functions as F
 
 from hrlens.operators import aggregates, charts, metrics, rankings, sequences
+from hrlens.operators.lookups import employee_tenure
 from hrlens.plans.dashboard import refresh_dashboard
 from hrlens.plans.publish import publish_all_reports
 from hrlens.sources import exports
@@ -126,3 +127,13 @@ def test_rosters_read_back_with_every_department(spark, hr, scratch):
         f"department_id={i}" for i in (1, 2, 3, 4)
     ]
     assert back.where(F.col("department_id") == 2).count() == 3
+
+
+def test_export_query_binds_values_and_offers_tenure(spark, hr, scratch):
+    query = (
+        "SELECT employee_id, tenure_years(hire_date, DATE'2025-04-01') AS tenure "
+        "FROM employees WHERE department_id = :department"
+    )
+    back = exports.export_query(spark, hr, query, os.path.join(scratch, "q.csv"), args={"department": 1})
+    want = employee_tenure(hr).join(hr.employees.where("department_id = 1").select("employee_id"), "employee_id")
+    assert sorted(back.collect()) == sorted(want.collect())
