@@ -309,7 +309,7 @@ def stream_extract_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """
     out = _fresh(spark, "stream")
     query = extract_stream.start_extract_ingest(
-        spark, f"{folder.rstrip('/')}/staff_extract.parquet", f"{out}/clean", f"{out}/checkpoint"
+        spark, folder, f"{out}/clean", f"{out}/checkpoint", file_pattern="staff_extract*.parquet"
     )
     query.awaitTermination()
     return spark.read.parquet(f"{out}/clean").select(*extract.INGESTED_COLUMNS)

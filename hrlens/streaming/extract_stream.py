@@ -24,17 +24,28 @@ from hrlens.schemas import STAFF_EXTRACT
 from hrlens.sources.extract import extract_headline_metrics, ingest_staff_extract
 
 
-def extract_line_stream(spark: SparkSession, source_folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Raw extract lines of the Parquet files under ``source_folder``, as a stream."""
+def extract_line_stream(
+    spark: SparkSession,
+    source_folder: str,
+    file_pattern: str | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Raw extract lines of the Parquet files landing in ``source_folder``, as a stream.
+
+    ``file_pattern`` (a glob such as ``staff_extract*.parquet``) restricts the
+    files taken when the folder also holds other tables.
+    """
     reader = spark.readStream.schema(STAFF_EXTRACT)
+    if file_pattern:
+        reader = reader.option("pathGlobFilter", file_pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(source_folder)
 
 
-def ingest_extract_stream(spark: SparkSession, source_folder: str) -> DataFrame:
+def ingest_extract_stream(spark: SparkSession, source_folder: str, file_pattern: str | None = None) -> DataFrame:
     """Cleaned, typed staff lines of the .csv files, computed as new lines arrive."""
-    return ingest_staff_extract(extract_line_stream(spark, source_folder))
+    return ingest_staff_extract(extract_line_stream(spark, source_folder, file_pattern))
 
 
 def start_extract_ingest(
@@ -43,6 +54,7 @@ def start_extract_ingest(
     target_folder: str,
     checkpoint_folder: str,
     once: bool = True,
+    file_pattern: str | None = None,
 ) -> StreamingQuery:
     """Starts appending newly arrived cleaned lines to ``target_folder``.
 
@@ -50,7 +62,7 @@ def start_extract_ingest(
     otherwise the query keeps running and picks up files as they land.
     """
     writer = (
-        ingest_extract_stream(spark, source_folder)
+        ingest_extract_stream(spark, source_folder, file_pattern)
         .writeStream.format("parquet")
         .outputMode("append")
         .option("checkpointLocation", checkpoint_folder)
