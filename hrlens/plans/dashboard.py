@@ -17,7 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hrlens.functions.dates import DEFAULT_AS_OF
 from hrlens.operators import charts, metrics
-from hrlens.operators.cleaning import adopt_columns, cast_to_schema, clean_table, normalize_headers, restore_report_types
+from hrlens.operators.cleaning import (
+    adopt_columns,
+    cast_to_schema,
+    clean_table,
+    normalize_headers,
+    restore_report_types,
+    validate_report,
+)
 from hrlens.schemas import BASE_TABLES, REPORTS
 from hrlens.sources.csv_files import load_csv_folder
 
@@ -39,8 +46,12 @@ _DUMPS = {"all_employees": BASE_TABLES["employees"], "all_departments": BASE_TAB
 
 @dataclass
 class Dashboard:
+    """The headline metric row, the chart datasets, and per chart a (lazy) check of its
+    input: presence, NULL and unreadable counts of the columns the chart needs."""
+
     metrics: DataFrame
     datasets: dict[str, DataFrame]
+    checks: dict[str, DataFrame]
 
 
 def read_published(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
@@ -67,6 +78,13 @@ def _usable(catalog: dict[str, DataFrame], report: str, needed: list[str]) -> Da
     return frame
 
 
+def _input_check(frame: DataFrame, needed: list[str]) -> DataFrame:
+    types = dict(frame.dtypes)
+    numeric = [c for c in needed if types.get(c, "string") not in ("string", "date")]
+    dates = [c for c in needed if types.get(c) == "date"]
+    return validate_report(frame, needed, numeric=numeric, dates=dates)
+
+
 def build_dashboard(catalog: dict[str, DataFrame], as_of: dt.date | str = DEFAULT_AS_OF) -> Dashboard:
     """Chart datasets and the headline metric row from a catalog of typed reports."""
     builders = {
@@ -81,10 +99,12 @@ def build_dashboard(catalog: dict[str, DataFrame], as_of: dt.date | str = DEFAUL
         "top_earners": charts.top_earners,
     }
     datasets = {}
+    checks = {}
     for chart, (report, needed) in CHART_INPUTS.items():
         frame = _usable(catalog, report, needed)
         if frame is not None:
             datasets[chart] = builders[chart](frame)
+            checks[chart] = _input_check(frame, needed)
 
     employees = catalog.get("all_employees")
     if employees is None:
@@ -97,7 +117,7 @@ def build_dashboard(catalog: dict[str, DataFrame], as_of: dt.date | str = DEFAUL
         average_tenure=metrics.kpi_average_tenure(catalog.get("tenure_comparison"), employees, as_of),
         top_location=metrics.kpi_top_location(catalog.get("location_headcount"), employees),
     )
-    return Dashboard(metrics=row, datasets=datasets)
+    return Dashboard(metrics=row, datasets=datasets, checks=checks)
 
 
 def refresh_dashboard(spark: SparkSession, folder: str, as_of: dt.date | str = DEFAULT_AS_OF) -> Dashboard:

@@ -137,3 +137,11 @@ def test_export_query_binds_values_and_offers_tenure(spark, hr, scratch):
     back = exports.export_query(spark, hr, query, os.path.join(scratch, "q.csv"), args={"department": 1})
     want = employee_tenure(hr).join(hr.employees.where("department_id = 1").select("employee_id"), "employee_id")
     assert sorted(back.collect()) == sorted(want.collect())
+
+
+def test_dashboard_checks_report_inputs(spark, published):
+    folder, _ = published
+    board = refresh_dashboard(spark, folder)
+    check = {r["column_name"]: r for r in board.checks["top_earners"].collect()}
+    assert check["salary"]["present"] and check["salary"]["invalid_count"] == 0
+    assert check["name"]["null_count"] == 0 and check["salary"]["row_count"] == 10
