@@ -40,8 +40,8 @@ from hrlens.sources.tables import HrTables
 
 ROSTER_FOLDER = "rosters"
 
-# Reports written at the same time during a publish run.
-PARALLEL_REPORTS = 4
+# Outputs written at the same time during a publish run.
+PARALLEL_OUTPUTS = 4
 
 
 def _publish_one(build: Callable[[HrTables], DataFrame], tables: HrTables, path: str) -> None:
@@ -89,18 +89,18 @@ def publish_all_reports(tables: HrTables, folder: str, as_of: dt.date | str = DE
     folder = folder.rstrip("/")
     shared, employees = _with_persisted_employees(tables)
     try:
+        # Every output is independent: they run as concurrent Spark jobs, so the
+        # cluster is not idle while one small output finishes its last task.
         roster_rows = department_rosters(shared)
-        partitioned_with_headers(spark, roster_rows, shared.departments, f"{folder}/{ROSTER_FOLDER}")
-        export_employees(shared, f"{folder}/all_employees.csv")
-        export_departments(shared, f"{folder}/all_departments.csv")
-        # The reports are independent: they run as concurrent Spark jobs, so the
-        # cluster is not idle while one small report finishes its last task.
-        builders = report_builders(as_of)
-        with ThreadPoolExecutor(max_workers=min(PARALLEL_REPORTS, len(builders))) as pool:
-            futures = [
-                pool.submit(_publish_one, build, shared, f"{folder}/{name}.csv") for name, build in builders.items()
-            ]
-            for future in futures:
+        tasks = [
+            lambda: partitioned_with_headers(spark, roster_rows, shared.departments, f"{folder}/{ROSTER_FOLDER}"),
+            lambda: export_employees(shared, f"{folder}/all_employees.csv"),
+            lambda: export_departments(shared, f"{folder}/all_departments.csv"),
+        ]
+        for name, build in report_builders(as_of).items():
+            tasks.append(lambda build=build, name=name: _publish_one(build, shared, f"{folder}/{name}.csv"))
+        with ThreadPoolExecutor(max_workers=PARALLEL_OUTPUTS) as pool:
+            for future in [pool.submit(task) for task in tasks]:
                 future.result()
     finally:
         employees.unpersist()
