@@ -1,0 +1 @@
+"""Report, ranking, aggregate, chart, metric and cleaning operators over DataFrames."""

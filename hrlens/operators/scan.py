@@ -14,9 +14,9 @@ every group into blocks:
    table; adaptive execution broadcasts it when its measured size is small.
 4. Joining the summary back on (block, group) adds those offsets to each row.
 
-The per-block results are materialised once with a reliable checkpoint in the
-session's shared folder: the summary and the rows then read the very same block
-assignment (range bounds come from sampling, so two separate exchanges could cut
+The per-block results are materialised once as a Parquet table in the
+session's shared folder (spark.checkpoint.dir): the summary and the rows then
+read the very same block assignment (range bounds come from sampling, so two separate exchanges could cut
 differently), and a lost executor never re-cuts the blocks. The ordering must be
 unique within a group for positions and neighbours to be deterministic; running
 sums over pre-aggregated distinct keys are unique by construction.
@@ -86,7 +86,7 @@ def scan_groups(
             .withColumn(f"_bl_{c}", F.last(c).over(whole_block))
         )
 
-    local = materialize(local)
+    local = materialize(local, "scan")
 
     # One row per (block, group): its totals and its first and last values.
     summary_cols = [_BLOCK, *group]

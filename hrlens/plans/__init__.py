@@ -1,0 +1 @@
+"""Runnable jobs: one function per query, publishing all reports, the dashboard refresh."""

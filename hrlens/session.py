@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -36,21 +35,17 @@ def ensure_checkpoint_folder(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(shared_folder(spark))
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Writes ``df`` to the shared checkpoint folder and returns a frame reading it back.
+def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
+    """Writes ``df`` as a Parquet table in the shared folder and returns a frame reading it.
 
     Used where two branches of a plan must see exactly the same rows (for example
-    the same block assignment of a range repartition), and to cut long lineage so
-    that a lost executor never recomputes from the start.
+    the same block assignment of a range repartition), and to cut lineage so that
+    a lost executor never recomputes from the start. One write job; later reads
+    are columnar and read only the columns each branch needs.
     """
-    ensure_checkpoint_folder(df.sparkSession)
-    # Writing a checkpoint recomputes its input unless the input is cached, so the
-    # rows are kept for the duration of the write and released right after.
-    held = df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return held.checkpoint(eager=True)
-    finally:
-        held.unpersist()
+    path = fresh_output_folder(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
