@@ -25,7 +25,7 @@ from hrlens.operators.cleaning import (
     restore_report_types,
     validate_report,
 )
-from hrlens.schemas import BASE_TABLES, REPORTS
+from hrlens.schemas import BASE_TABLES, REPORTS, display_header
 from hrlens.sources.csv_files import load_csv_folder
 
 # Report each chart reads and the columns it needs.
@@ -54,10 +54,17 @@ class Dashboard:
     checks: dict[str, DataFrame]
 
 
+def published_headers() -> dict[str, list[str]]:
+    """The header line each published dump and report is written with."""
+    headers = {name: [display_header(f.name) for f in schema.fields] for name, schema in REPORTS.items()}
+    headers.update({name: [f.name.upper() for f in schema.fields] for name, schema in _DUMPS.items()})
+    return headers
+
+
 def read_published(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """The published folder as a catalog of typed tables (dumps and reports)."""
     catalog = {}
-    for name, raw in load_csv_folder(spark, folder).items():
+    for name, raw in load_csv_folder(spark, folder, published_headers()).items():
         table = normalize_headers(raw)
         if name in _DUMPS:
             catalog[name] = cast_to_schema(clean_table(table), _DUMPS[name])
