@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hrlens.functions.numbers import money_label, one_decimal_text, whole_quotient
+from hrlens.functions.numbers import cents, mean_money, money_label, one_decimal_text, whole_quotient
 
 SALARY_METRICS = ["avg_salary", "min_salary", "max_salary"]
 
@@ -99,6 +99,34 @@ def hiring_trends(employees: DataFrame) -> DataFrame:
     )
 
 
+def department_hiring_trends(employees: DataFrame, departments: DataFrame) -> DataFrame:
+    """Hires per department name and calendar year, with the mean salary of that cohort.
+
+    Assigned staff with a hire date; departments sharing a name merge. Employees
+    are first counted per (department id, year) -- combined map-side -- so only
+    one small row per pair meets the department names. avg_salary is the exact
+    mean of the cohort's non-NULL salaries, to two places, halves away from zero.
+    """
+    per_id = (
+        employees.where(F.col("hire_date").isNotNull())
+        .groupBy("department_id", F.year("hire_date").cast("long").alias("year"))
+        .agg(
+            F.count(F.lit(1)).alias("hires"),
+            F.sum(cents(F.col("salary"))).alias("sum_cents"),
+            F.count("salary").alias("n_salary"),
+        )
+    )
+    named = per_id.join(departments.select("department_id", "department_name"), "department_id")
+    by_name = named.groupBy(F.col("department_name").alias("department"), "year").agg(
+        F.sum("hires").cast("long").alias("hires"),
+        F.sum("sum_cents").alias("sum_cents"),
+        F.sum("n_salary").alias("n_salary"),
+    )
+    return by_name.select(
+        "department", "year", "hires", mean_money(F.col("sum_cents"), F.col("n_salary")).alias("avg_salary")
+    ).orderBy("department", "year")
+
+
 def turnover_ranking(turnover: DataFrame) -> DataFrame:
     """Titles by turnover rate, lowest first, with a percent label such as '16.7%'."""
     rows = turnover.where(F.col("job_title").isNotNull() & F.col("turnover_rate").isNotNull())

@@ -103,6 +103,12 @@ def hiring_trends(spark: SparkSession, folder: str) -> DataFrame:
     return charts.hiring_trends(read_hr_tables(spark, folder).employees)
 
 
+def department_hiring_trends(spark: SparkSession, folder: str) -> DataFrame:
+    """Hires per department name and year with the cohort's mean salary."""
+    tables = read_hr_tables(spark, folder)
+    return charts.department_hiring_trends(tables.employees, tables.departments)
+
+
 def turnover_ranking(spark: SparkSession, folder: str) -> DataFrame:
     return charts.turnover_ranking(aggregates.job_turnover_analysis(read_hr_tables(spark, folder)))
 
