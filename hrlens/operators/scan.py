@@ -16,10 +16,11 @@ every group into blocks:
 
 The per-block results are materialised once as a Parquet table in the
 session's shared folder (spark.checkpoint.dir): the summary and the rows then
-read the very same block assignment (range bounds come from sampling, so two separate exchanges could cut
-differently), and a lost executor never re-cuts the blocks. The ordering must be
-unique within a group for positions and neighbours to be deterministic; running
-sums over pre-aggregated distinct keys are unique by construction.
+read the very same block assignment (range bounds come from sampling, so two
+separate exchanges could cut differently), and a lost executor never re-cuts
+the blocks. The ordering must be unique within a group for positions and
+neighbours to be deterministic; running sums over pre-aggregated distinct keys
+are unique by construction.
 """
 
 from __future__ import annotations
