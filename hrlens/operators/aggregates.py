@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hrlens.functions.dates import DEFAULT_AS_OF, as_date, month_diff_31sts
@@ -231,20 +231,20 @@ def top_bottom_jobs(tables: HrTables, k: int = 5) -> DataFrame:
     )
     highest = [F.col("avg_salary").desc_nulls_first(), F.col("job_title").asc_nulls_last()]
     lowest = [F.col("avg_salary").asc_nulls_last(), F.col("job_title").asc_nulls_last()]
+    avg, title = F.col("avg_salary"), F.col("job_title")
+    # One ascending key per half that reproduces that half's order, so the two
+    # k-row halves are put in order by a plain sort, with no window.
+    keys = [
+        F.struct(avg.isNotNull().alias("a"), (-avg).alias("b"), title.isNull().alias("c"), title.alias("d")),
+        F.struct(avg.isNull().alias("a"), avg.alias("b"), title.isNull().alias("c"), title.alias("d")),
+    ]
     # Each half is a TakeOrderedAndProject: every task keeps its own top k and the
-    # k-row results are merged. The numbering below runs on those k rows only.
-    halves = []
-    for half, order in enumerate((highest, lowest)):
-        chosen = per_title.orderBy(*order).limit(k)
-        halves.append(
-            chosen.select(
-                "job_title",
-                "avg_salary",
-                F.lit(half).alias("_half"),
-                F.row_number().over(Window.orderBy(*order)).alias("_pos"),
-            )
-        )
-    return halves[0].unionByName(halves[1]).orderBy("_half", "_pos").select("job_title", "avg_salary")
+    # k-row results are merged.
+    halves = [
+        per_title.orderBy(*order).limit(k).select("job_title", "avg_salary", F.lit(half).alias("_half"), key.alias("_key"))
+        for half, (order, key) in enumerate(zip((highest, lowest), keys))
+    ]
+    return halves[0].unionByName(halves[1]).orderBy("_half", "_key").select("job_title", "avg_salary")
 
 
 def job_turnover_analysis(tables: HrTables) -> DataFrame:
