@@ -24,82 +24,102 @@ def scan_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def department_name_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """Department name for every department id employees carry ('Department not found' when unknown)."""
     return lookups.department_name_lookup(read_hr_tables(spark, folder))
 
 
 def employee_tenure(spark: SparkSession, folder: str) -> DataFrame:
+    """Whole years of service of every employee at 2025-04-01."""
     return lookups.employee_tenure(read_hr_tables(spark, folder))
 
 
 def department_roster(spark: SparkSession, folder: str) -> DataFrame:
+    """Staff of department 50 with salary, hire date and the department's name."""
     return lookups.department_roster(read_hr_tables(spark, folder), department_id=50)
 
 
 def employee_directory(spark: SparkSession, folder: str) -> DataFrame:
+    """Contact list of department 50 with job title and manager name."""
     return lookups.employee_directory(read_hr_tables(spark, folder), department_id=50)
 
 
 def salary_rank(spark: SparkSession, folder: str) -> DataFrame:
+    """Rank and dense rank of every assigned employee's salary within the department."""
     return rankings.salary_rank(read_hr_tables(spark, folder))
 
 
 def salary_quartiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Four equal-count salary groups per department, 1 being the lowest paid."""
     return rankings.salary_quartiles(read_hr_tables(spark, folder))
 
 
 def top_salaries(spark: SparkSession, folder: str) -> DataFrame:
+    """The three best-paid people of each department, ties kept."""
     return rankings.top_salaries(read_hr_tables(spark, folder))
 
 
 def tenure_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Each assigned employee's tenure beside the previous and next hire's."""
     return sequences.tenure_comparison(read_hr_tables(spark, folder))
 
 
 def salary_growth(spark: SparkSession, folder: str) -> DataFrame:
+    """Each assigned employee's salary against the department's earliest hire, in percent."""
     return sequences.salary_growth(read_hr_tables(spark, folder))
 
 
 def job_history_analysis(spark: SparkSession, folder: str) -> DataFrame:
+    """Past jobs of current employees with their length in months and record counts."""
     return sequences.job_history_analysis(read_hr_tables(spark, folder))
 
 
 def location_headcount(spark: SparkSession, folder: str) -> DataFrame:
+    """Headcount and mean salary per region, country, city and department name."""
     return aggregates.location_headcount(read_hr_tables(spark, folder))
 
 
 def job_salary_statistics(spark: SparkSession, folder: str) -> DataFrame:
+    """Count, mean, median, minimum and maximum salary per job and department name."""
     return aggregates.job_salary_statistics(read_hr_tables(spark, folder))
 
 
 def salary_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Employees in the Low, Mid and High salary bands."""
     return aggregates.salary_distribution(read_hr_tables(spark, folder))
 
 
 def department_salary_analysis(spark: SparkSession, folder: str) -> DataFrame:
+    """Headcount and mean, minimum and maximum salary per department name."""
     return aggregates.department_salary_analysis(read_hr_tables(spark, folder))
 
 
 def job_experience_salary(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean salary and mean years since hire per job title."""
     return aggregates.job_experience_salary(read_hr_tables(spark, folder))
 
 
 def top_bottom_jobs(spark: SparkSession, folder: str) -> DataFrame:
+    """The five job titles with the highest mean salary, then the five with the lowest."""
     return aggregates.top_bottom_jobs(read_hr_tables(spark, folder))
 
 
 def job_turnover_analysis(spark: SparkSession, folder: str) -> DataFrame:
+    """Current and past holders per job title and the share of past holders."""
     return aggregates.job_turnover_analysis(read_hr_tables(spark, folder))
 
 
 def department_salary_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean, minimum and maximum salary per department as three chart series."""
     return charts.department_salary_series(aggregates.department_salary_analysis(read_hr_tables(spark, folder)))
 
 
 def experience_salary_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Least-squares line of mean salary on mean experience over job titles."""
     return charts.experience_salary_trend(aggregates.job_experience_salary(read_hr_tables(spark, folder)))
 
 
 def hiring_trends(spark: SparkSession, folder: str) -> DataFrame:
+    """Hires per calendar year, in year order."""
     return charts.hiring_trends(read_hr_tables(spark, folder).employees)
 
 
@@ -110,26 +130,32 @@ def department_hiring_trends(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def turnover_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """Job titles by turnover rate, lowest first, with percent labels."""
     return charts.turnover_ranking(aggregates.job_turnover_analysis(read_hr_tables(spark, folder)))
 
 
 def tenure_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of assigned staff per tenure band, at most twenty bands."""
     return charts.tenure_histogram(sequences.tenure_values(read_hr_tables(spark, folder)))
 
 
 def salary_band_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """Salary bands by headcount, largest first."""
     return charts.salary_band_ranking(aggregates.salary_distribution(read_hr_tables(spark, folder)))
 
 
 def location_salary_points(spark: SparkSession, folder: str) -> DataFrame:
+    """City, department, mean salary and headcount points of the location report."""
     return charts.location_salary_points(aggregates.location_headcount(read_hr_tables(spark, folder)))
 
 
 def salary_growth_buckets(spark: SparkSession, folder: str) -> DataFrame:
+    """Assigned staff in five ordered salary-growth ranges, empty ranges as zero."""
     return charts.salary_growth_buckets(sequences.salary_growth(read_hr_tables(spark, folder)))
 
 
 def top_earners(spark: SparkSession, folder: str) -> DataFrame:
+    """The fifteen highest salaries among the per-department top three, with labels."""
     return charts.top_earners(rankings.top_salaries(read_hr_tables(spark, folder)))
 
 
@@ -149,26 +175,32 @@ def _kpi_frames(tables) -> dict[str, DataFrame]:
 
 
 def kpi_total_employees(spark: SparkSession, folder: str) -> DataFrame:
+    """Headline count of all employees."""
     return metrics.kpi_total_employees(read_hr_tables(spark, folder).employees)
 
 
 def kpi_max_salary(spark: SparkSession, folder: str) -> DataFrame:
+    """Headline highest salary from the job salary statistics."""
     return _kpi_frames(read_hr_tables(spark, folder))["max_salary"]
 
 
 def kpi_largest_department(spark: SparkSession, folder: str) -> DataFrame:
+    """Headline department with the most staff."""
     return _kpi_frames(read_hr_tables(spark, folder))["largest_department"]
 
 
 def kpi_highest_turnover_role(spark: SparkSession, folder: str) -> DataFrame:
+    """Headline job title with the highest turnover rate."""
     return _kpi_frames(read_hr_tables(spark, folder))["highest_turnover_role"]
 
 
 def kpi_average_tenure(spark: SparkSession, folder: str) -> DataFrame:
+    """Headline mean years of service of assigned staff."""
     return _kpi_frames(read_hr_tables(spark, folder))["average_tenure"]
 
 
 def kpi_top_location(spark: SparkSession, folder: str) -> DataFrame:
+    """Headline city of the single largest department."""
     return _kpi_frames(read_hr_tables(spark, folder))["top_location"]
 
 
@@ -225,7 +257,8 @@ def validate_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def drop_incomplete(spark: SparkSession, folder: str) -> DataFrame:
     """Cleaned extract lines having employee id, hire date and salary."""
-    complete = cleaning.drop_incomplete(extract.clean_extract(_extract(spark, folder)), ["employee_id", "hire_date", "salary"])
+    cleaned = extract.clean_extract(_extract(spark, folder))
+    complete = cleaning.drop_incomplete(cleaned, ["employee_id", "hire_date", "salary"])
     return complete.select("source_file", "line_no", "employee_id", "hire_date", "salary")
 
 
@@ -273,18 +306,22 @@ def normalize_headers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def export_employees(spark: SparkSession, folder: str) -> DataFrame:
+    """Dumps the employees table as CSV and returns the file read back."""
     return exports.export_employees(read_hr_tables(spark, folder), f"{_fresh(spark, 'dump')}/all_employees.csv")
 
 
 def export_departments(spark: SparkSession, folder: str) -> DataFrame:
+    """Dumps the departments table as CSV and returns the file read back."""
     return exports.export_departments(read_hr_tables(spark, folder), f"{_fresh(spark, 'dump')}/all_departments.csv")
 
 
 def export_department_rosters(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes one roster per department and returns all rosters read back."""
     return exports.export_department_rosters(read_hr_tables(spark, folder), f"{_fresh(spark, 'rosters')}/rosters")
 
 
 def export_employee_directories(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes every department's contact directory and returns them read back."""
     return exports.export_employee_directories(
         read_hr_tables(spark, folder), f"{_fresh(spark, 'directories')}/directories"
     )
