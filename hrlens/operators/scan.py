@@ -6,7 +6,8 @@ third of the data. ``scan_groups`` computes the same running values by splitting
 every group into blocks:
 
 1. ``repartitionByRange`` on (group, order) cuts the ordered rows into blocks of
-   similar size, so a large group spans many blocks and many tasks.
+   similar size (sized by adaptive execution unless a count is given), so a
+   large group spans many blocks and many tasks.
 2. A window over (block, group) gives each row its running sum and neighbours
    inside its block; a block never holds more than one range partition.
 3. One summary row per (block, group) -- at most ``blocks + groups`` rows -- gets
@@ -28,21 +29,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hrlens.session import materialize, shuffle_partitions
+from hrlens.session import materialize
 
 _BLOCK = "_scan_block"
 _POS = "_scan_local_pos"
 _ROWS = "_scan_block_rows"
 
 
-def block_count(spark) -> int:
-    """Number of blocks: the session's shuffle partition count, or the larger initial
-    partition count adaptive execution starts from, so blocks shrink as clusters
-    are configured for larger data."""
-    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return max(shuffle_partitions(spark), int(initial) if initial else 0)
-
-
 def scan_groups(
     df: DataFrame,
     group: list[str],
@@ -61,10 +54,16 @@ def scan_groups(
     """
     sums = sums or {}
     neighbours = neighbours or []
-    n_blocks = blocks or block_count(df.sparkSession)
 
     group_order = [F.col(g).asc_nulls_first() for g in group]
-    ranged = df.repartitionByRange(n_blocks, *group_order, *order).withColumn(_BLOCK, F.spark_partition_id())
+    # Without a fixed count, adaptive execution starts from its initial partition
+    # number and merges adjacent ranges up to the advisory partition size, so
+    # blocks follow the data volume; merged ranges stay contiguous.
+    if blocks:
+        ranged = df.repartitionByRange(blocks, *group_order, *order)
+    else:
+        ranged = df.repartitionByRange(*group_order, *order)
+    ranged = ranged.withColumn(_BLOCK, F.spark_partition_id())
 
     in_block = Window.partitionBy(_BLOCK, *group).orderBy(*order)
     whole_block = in_block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -46,7 +46,3 @@ def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
     path = fresh_output_folder(df.sparkSession, label)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
-
-
-def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
