@@ -49,6 +49,17 @@ def _tokens(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     return tokens, bounds
 
 
+def _planes(values: np.ndarray) -> bytes:
+    """The values with all first bytes together, then all second bytes: small or sorted numbers then compress well."""
+    return values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+
+
+def _values(planes: bytes, kind: type) -> np.ndarray:
+    """The numbers that ``_planes`` packed."""
+    size = np.dtype(kind).itemsize
+    return np.frombuffer(planes, dtype=np.uint8).reshape(size, -1).T.copy().view(kind).ravel()
+
+
 def _questions(tokens: np.ndarray, bounds: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct keys of words and word pairs in order, and the place of each token's word and pair in them."""
     before = np.concatenate([[_END], tokens[:-1]])
@@ -67,36 +78,32 @@ def _counts(documents: DataFrame, bits: int) -> DataFrame:
         seen = np.bincount(places[np.tile(learns, 2)], minlength=len(keys)).astype(np.uint32)
         cuts = np.searchsorted(keys, np.arange((1 << bits) + 1, dtype=np.uint64) << np.uint64(KEY_BITS))
         parts = np.flatnonzero(np.diff(cuts))
-        packed = keys.view(np.uint8).reshape(-1, 8)[:, : KEY_BITS // 8]
         return pa.table(
             {
                 "part": pa.array(parts, pa.int32()),
                 "chunk": pa.array(np.full(len(parts), table["chunk"][0].as_py()), pa.int32()),
-                "keys": pa.array([packed[cuts[i] : cuts[i + 1]].tobytes() for i in parts], pa.binary()),
-                "seen": pa.array([seen[cuts[i] : cuts[i + 1]].tobytes() for i in parts], pa.binary()),
+                "keys": pa.array([_planes(keys[cuts[i] : cuts[i + 1]]) for i in parts], pa.binary()),
+                "seen": pa.array([_planes(seen[cuts[i] : cuts[i + 1]]) for i in parts], pa.binary()),
             }
         )
 
     def add_up(table: pa.Table) -> pa.Table:
-        asked = table["keys"].to_pylist()
-        packed = np.zeros((sum(map(len, asked)) // (KEY_BITS // 8), 8), dtype=np.uint8)
-        packed[:, : KEY_BITS // 8] = np.frombuffer(b"".join(asked), dtype=np.uint8).reshape(len(packed), -1)
-        _, places = np.unique(packed.view(np.uint64)[:, 0], return_inverse=True)
-        seen = np.frombuffer(b"".join(table["seen"].to_pylist()), dtype=np.uint32)
+        asked = [_values(keys, np.uint64) for keys in table["keys"].to_pylist()]
+        _, places = np.unique(np.concatenate(asked), return_inverse=True)
+        seen = np.concatenate([_values(counts, np.uint32) for counts in table["seen"].to_pylist()])
         totals = np.bincount(places, weights=seen).astype(np.int64)[places]
-        ends = np.cumsum([len(keys) // (KEY_BITS // 8) for keys in asked])
-        answers = [part.tobytes() for part in np.split(totals, ends[:-1])]
+        answers = [_planes(part) for part in np.split(totals, np.cumsum([len(keys) for keys in asked])[:-1])]
         return pa.table({"chunk": table["chunk"], "part": table["part"], "totals": pa.array(answers, pa.binary())})
 
     def read(table: pa.Table, answers: pa.Table) -> pa.Table:
         tokens, bounds = _tokens(table["text"])
         _, places = _questions(tokens, bounds, bits)
-        totals = np.frombuffer(b"".join(answers.sort_by("part")["totals"].to_pylist()), dtype=np.int64)
+        totals = np.concatenate([_values(part, np.int64) for part in answers.sort_by("part")["totals"].to_pylist()])
         words, pairs = totals[places[: len(tokens)]], totals[places[len(tokens) :]]
         starts = bounds[:-1]
         learns = np.repeat(~table["held_out"].to_numpy(), np.diff(bounds))
         types = np.where(learns, 1 / np.maximum(words, 1), 0)
-        pack = lambda values: pa.array([part.tobytes() for part in np.split(values.astype(np.float32), bounds[1:-1])], pa.binary())
+        pack = lambda values: pa.array([_planes(part) for part in np.split(values.astype(np.float32), bounds[1:-1])], pa.binary())
         return pa.table(
             {
                 "id": table["id"],
@@ -119,8 +126,11 @@ def _counts(documents: DataFrame, bits: int) -> DataFrame:
 
 def _estimates(batch: pa.RecordBatch, texts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Counts of words, pairs and words before, and the bounds of the batch's documents in them."""
-    words = np.frombuffer(b"".join(batch["word_counts"].to_pylist()), dtype=np.float32).astype(np.float64)
-    pairs = np.frombuffer(b"".join(batch["pair_counts"].to_pylist()), dtype=np.float32).astype(np.float64)
+    none = np.zeros(0, dtype=np.float32)
+    words, pairs = (
+        np.concatenate([none, *(_values(counts, np.float32) for counts in batch[name].to_pylist())]).astype(np.float64)
+        for name in ("word_counts", "pair_counts")
+    )
     bounds = np.concatenate([[0], np.cumsum(batch["n_tokens"].to_numpy())])
     before = np.concatenate([[0], words[:-1]])
     before[bounds[:-1]] = texts
