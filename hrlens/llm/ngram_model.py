@@ -23,7 +23,7 @@ from hrlens.llm.word_hashes import hashed_words, mix
 from hrlens.session import fresh_output_folder
 
 #: Bytes of text in a chunk.
-CHUNK_BYTES = 6_000_000
+CHUNK_BYTES = 8_000_000
 #: Bits of a hash besides those that choose the counting task.
 KEY_BITS = 48
 
