@@ -1,26 +1 @@
-"""Column expressions shared by the operators: names, dates, money and text cleaning."""
-
-from hrlens.functions.dates import (
-    DEFAULT_AS_OF,
-    month_diff_31sts,
-    parse_lenient_date,
-    tenure_years,
-)
-from hrlens.functions.numbers import cents, mean_money, money_label, one_decimal_text, round_ratio
-from hrlens.functions.text import clean_string, full_name, nullify_token, parse_number
-
-__all__ = [
-    "DEFAULT_AS_OF",
-    "cents",
-    "clean_string",
-    "full_name",
-    "mean_money",
-    "money_label",
-    "month_diff_31sts",
-    "nullify_token",
-    "one_decimal_text",
-    "parse_lenient_date",
-    "parse_number",
-    "round_ratio",
-    "tenure_years",
-]
+"""Column expressions shared by the operators."""

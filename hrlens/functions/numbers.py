@@ -31,10 +31,9 @@ def round_ratio(numerator: Column, denominator: Column) -> Column:
     num = numerator.cast("decimal(38,0)")
     den = denominator.cast("decimal(38,0)")
     sign = F.when((num < 0) != (den < 0), F.lit(-1)).otherwise(F.lit(1))
-    a = F.abs(num)
-    b = F.abs(den)
-    quotient = F.floor((a * 2 + b) / (b * 2))
-    return F.when(den != 0, (sign * quotient).cast("long"))
+    doubled = (F.abs(num) * 2 + F.abs(den)).cast("decimal(38,0)")
+    divisor = F.when(den != 0, (F.abs(den) * 2).cast("decimal(38,0)"))
+    return sign * whole_quotient(doubled, divisor)
 
 
 def mean_money(sum_cents: Column, count: Column) -> Column:

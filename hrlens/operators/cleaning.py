@@ -167,6 +167,12 @@ def cast_to_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
     )
 
 
+def report_texts(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """A report read back as text under its own column names, its values cleaned as ``validate_report`` expects."""
+    renamed = df.toDF(*[column_for_header(c, schema) or c for c in df.columns])
+    return renamed.select(*[clean_string(nullify_token(F.col(f"`{c}`"))).alias(c) for c in renamed.columns])
+
+
 def restore_report_types(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Turns a report read back as text (headers already normalized) into its own types.
 
@@ -186,6 +192,8 @@ def restore_report_types(df: DataFrame, schema: T.StructType) -> DataFrame:
         text = clean_string(nullify_token(F.col(f"`{name}`")))
         if isinstance(dtype, T.DateType):
             out[name] = parse_lenient_date(text)
+        elif isinstance(dtype, T.DoubleType):
+            out[name] = parse_number(text)
         else:
-            out[name] = parse_number(text).cast(dtype)
+            out[name] = F.coalesce(text.try_cast(dtype), parse_number(text).try_cast(dtype))
     return _replace(renamed, out)

@@ -22,6 +22,7 @@ from hrlens.operators.cleaning import (
     cast_to_schema,
     clean_table,
     normalize_headers,
+    report_texts,
     restore_report_types,
     validate_report,
 )
@@ -41,6 +42,9 @@ CHART_INPUTS: dict[str, tuple[str, list[str]]] = {
     "top_earners": ("top_salaries", ["name", "salary"]),
 }
 
+# Other names under which a report may have been published.
+_OTHER_NAMES = {"location_employee_report": "location_headcount"}
+
 _DUMPS = {"all_employees": BASE_TABLES["employees"], "all_departments": BASE_TABLES["departments"]}
 
 
@@ -61,11 +65,23 @@ def published_headers() -> dict[str, list[str]]:
     return headers
 
 
+def read_texts(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The published folder as a catalog of text tables under the reports' current names."""
+    found = load_csv_folder(spark, folder, published_headers())
+    for other, name in _OTHER_NAMES.items():
+        if other in found and name not in found:
+            found[name] = found.pop(other)
+    return {name: normalize_headers(raw) for name, raw in found.items()}
+
+
 def read_published(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """The published folder as a catalog of typed tables (dumps and reports)."""
+    return _typed(read_texts(spark, folder))
+
+
+def _typed(texts: dict[str, DataFrame]) -> dict[str, DataFrame]:
     catalog = {}
-    for name, raw in load_csv_folder(spark, folder, published_headers()).items():
-        table = normalize_headers(raw)
+    for name, table in texts.items():
         if name in _DUMPS:
             catalog[name] = cast_to_schema(clean_table(table), _DUMPS[name])
         elif name in REPORTS:
@@ -85,15 +101,25 @@ def _usable(catalog: dict[str, DataFrame], report: str, needed: list[str]) -> Da
     return frame
 
 
-def _input_check(frame: DataFrame, needed: list[str]) -> DataFrame:
+def _input_check(frame: DataFrame, needed: list[str], text: DataFrame | None) -> DataFrame:
+    """Counts over the text as it was read, where there is one: a typed column hides what could not be read."""
     types = dict(frame.dtypes)
     numeric = [c for c in needed if types.get(c, "string") not in ("string", "date")]
     dates = [c for c in needed if types.get(c) == "date"]
-    return validate_report(frame, needed, numeric=numeric, dates=dates)
+    if text is not None and not all(c in text.columns for c in needed):
+        text = adopt_columns(text, needed)
+    return validate_report(frame if text is None else text, needed, numeric=numeric, dates=dates)
+
 
+def build_dashboard(
+    catalog: dict[str, DataFrame],
+    as_of: dt.date | str = DEFAULT_AS_OF,
+    texts: dict[str, DataFrame] | None = None,
+) -> Dashboard:
+    """Chart datasets and the headline metric row from a catalog of typed reports.
 
-def build_dashboard(catalog: dict[str, DataFrame], as_of: dt.date | str = DEFAULT_AS_OF) -> Dashboard:
-    """Chart datasets and the headline metric row from a catalog of typed reports."""
+    ``texts`` has the reports as they were read; the input checks then count what could not be typed.
+    """
     builders = {
         "department_salary_series": charts.department_salary_series,
         "experience_salary_trend": charts.experience_salary_trend,
@@ -111,7 +137,7 @@ def build_dashboard(catalog: dict[str, DataFrame], as_of: dt.date | str = DEFAUL
         frame = _usable(catalog, report, needed)
         if frame is not None:
             datasets[chart] = builders[chart](frame)
-            checks[chart] = _input_check(frame, needed)
+            checks[chart] = _input_check(frame, needed, (texts or {}).get(report))
 
     employees = catalog.get("all_employees")
     if employees is None:
@@ -129,4 +155,6 @@ def build_dashboard(catalog: dict[str, DataFrame], as_of: dt.date | str = DEFAUL
 
 def refresh_dashboard(spark: SparkSession, folder: str, as_of: dt.date | str = DEFAULT_AS_OF) -> Dashboard:
     """Reads the published report folder back and builds the dashboard's data."""
-    return build_dashboard(read_published(spark, folder), as_of)
+    texts = read_texts(spark, folder)
+    cleaned = {name: report_texts(table, REPORTS.get(name, _DUMPS.get(name))) for name, table in texts.items() if name in REPORTS or name in _DUMPS}
+    return build_dashboard(_typed(texts), as_of, cleaned)

@@ -3,11 +3,8 @@
 Writes a roster per department (header-only when the department has no staff),
 the employee and department dumps and the thirteen analytical reports. Every
 output replaces its earlier version, so rerunning after a stop part way through
-leaves the same complete set. Returns one row per output with its row count,
-counted on the written files.
-
-The employee-department join that the department reports share is persisted
-for the duration of the run and released at the end.
+leaves the same complete set. Returns one row per output with its row count; files
+are counted once, after they were written.
 """
 
 from __future__ import annotations
@@ -16,7 +13,6 @@ import datetime as dt
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -67,11 +63,6 @@ def report_builders(as_of: dt.date | str = DEFAULT_AS_OF) -> dict[str, Callable[
     }
 
 
-def _with_persisted_employees(tables: HrTables) -> tuple[HrTables, DataFrame]:
-    employees = tables.employees.persist(StorageLevel.MEMORY_AND_DISK)
-    return HrTables(**{**tables.as_dict(), "employees": employees}), employees
-
-
 def _count_rows(spark, path: str, schema: T.StructType, label: str, null_text: str = "") -> DataFrame:
     return read_csv_typed(spark, path, schema, null_text=null_text).agg(
         F.count(F.lit(1)).cast("long").alias("row_count")
@@ -87,23 +78,19 @@ def publish_all_reports(tables: HrTables, folder: str, as_of: dt.date | str = DE
     """
     spark = tables.employees.sparkSession
     folder = folder.rstrip("/")
-    shared, employees = _with_persisted_employees(tables)
-    try:
-        # Every output is independent: they run as concurrent Spark jobs, so the
-        # cluster is not idle while one small output finishes its last task.
-        roster_rows = department_rosters(shared)
-        tasks = [
-            lambda: partitioned_with_headers(spark, roster_rows, shared.departments, f"{folder}/{ROSTER_FOLDER}"),
-            lambda: export_employees(shared, f"{folder}/all_employees.csv"),
-            lambda: export_departments(shared, f"{folder}/all_departments.csv"),
-        ]
-        for name, build in report_builders(as_of).items():
-            tasks.append(lambda build=build, name=name: _publish_one(build, shared, f"{folder}/{name}.csv"))
-        with ThreadPoolExecutor(max_workers=PARALLEL_OUTPUTS) as pool:
-            for future in [pool.submit(task) for task in tasks]:
-                future.result()
-    finally:
-        employees.unpersist()
+    # Every output is independent: they run as concurrent Spark jobs, so the
+    # cluster is not idle while one small output finishes its last task.
+    roster_rows = department_rosters(tables)
+    outputs = [
+        lambda: partitioned_with_headers(spark, roster_rows, tables.departments, f"{folder}/{ROSTER_FOLDER}"),
+        lambda: export_employees(tables, f"{folder}/all_employees.csv"),
+        lambda: export_departments(tables, f"{folder}/all_departments.csv"),
+    ]
+    for name, build in report_builders(as_of).items():
+        outputs.append(lambda build=build, name=name: _publish_one(build, tables, f"{folder}/{name}.csv"))
+    with ThreadPoolExecutor(max_workers=PARALLEL_OUTPUTS) as pool:
+        for future in [pool.submit(output) for output in outputs]:
+            future.result()
 
     # Roster sizes come from the roster rows themselves (a grouped count), not from
     # listing every department's folder again.
@@ -130,7 +117,8 @@ def publish_all_reports(tables: HrTables, folder: str, as_of: dt.date | str = DE
     out = counts[0]
     for frame in counts[1:]:
         out = out.unionByName(frame)
-    return out
+    # One row per department and report: small, and kept so that using the result reads no file again.
+    return spark.createDataFrame(out.collect(), out.schema)
 
 
 def published_headers(spark: SparkSession, folder: str, published: DataFrame) -> DataFrame:

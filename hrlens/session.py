@@ -10,6 +10,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+_made: list[str] = []
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The shared folder named by the session for checkpoints and scratch output."""
@@ -26,13 +28,19 @@ def shared_folder(spark: SparkSession) -> str:
 
 def fresh_output_folder(spark: SparkSession, label: str) -> str:
     """A new, unused folder under the shared folder, for one run's output."""
-    return f"{shared_folder(spark)}/hrlens-{label}-{uuid.uuid4().hex}"
+    path = f"{shared_folder(spark)}/hrlens-{label}-{uuid.uuid4().hex}"
+    _made.append(path)
+    return path
+
 
+def release_scratch(spark: SparkSession) -> None:
+    """Removes the folders that ``fresh_output_folder`` named in this process.
 
-def ensure_checkpoint_folder(spark: SparkSession) -> None:
-    """Points Spark's reliable checkpoints at the session's shared folder when not yet set."""
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(shared_folder(spark))
+    Call it when the results that were built so far have been used: they may read these folders.
+    """
+    while _made:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(_made.pop())
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def materialize(df: DataFrame, label: str = "stage") -> DataFrame:

@@ -48,7 +48,7 @@ def test_no_python_in_plans(spark, name):
         assert marker not in plan
 
 
-@pytest.mark.parametrize("name", ["salary_rank", "salary_quartiles", "tenure_comparison", "job_salary_statistics"])
+@pytest.mark.parametrize("name", ["salary_rank", "salary_quartiles", "job_salary_statistics"])
 def test_no_window_over_a_whole_department(spark, name):
     plan = plan_of(spark, name)
     # Windows partitioned by the group alone run only over the per-block summary,
@@ -59,6 +59,13 @@ def test_no_window_over_a_whole_department(spark, name):
             assert "_scan_block" in spec, spec
 
 
+def test_tenure_neighbours_come_from_distinct_hire_dates(spark):
+    plan = plan_of(spark, "tenure_comparison")
+    below = plan[plan.index("+- Window ") :]
+    nodes = re.findall(r"(?m)^[ :|+-]*(?:\*\(\d+\) )?(\w+)", below)
+    assert [node for node in nodes if node not in ("Sort", "Exchange", "Project")][:2] == ["Window", "HashAggregate"]
+
+
 def test_top_salaries_limits_before_the_shuffle(spark):
     plan = plan_of(spark, "top_salaries")
     assert plan.count("WindowGroupLimit") >= 2
