@@ -106,9 +106,12 @@ def _compare(table: pa.Table) -> np.ndarray:
     lines = [line.lower() for line in table["line"].to_pylist()]
     sizes = np.array([len(line) for line in lines])
     keys = np.array(table["keys"].to_pylist(), dtype=np.int64)
+    # An edit changes at most two of the counts of a line's bytes, by one each.
+    bags = np.stack([np.bincount(np.frombuffer(line, dtype=np.uint8) & 63, minlength=64) for line in lines])
 
     def partners(i: int) -> np.ndarray:
         near = np.flatnonzero(np.abs(sizes[:i] - sizes[i]) <= EDITS)
+        near = near[np.abs(bags[near] - bags[i]).sum(axis=1) <= 2 * EDITS]
         return near[np.isin(keys[near], keys[i]).any(axis=1)]
 
     return link_all(len(lines), partners, lambda i, j: within_edits(lines[i], lines[j]))
