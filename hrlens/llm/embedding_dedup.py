@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hrlens.llm.similar_groups import connected_components
+from hrlens.llm.similar_groups import connected_components, joined
 from hrlens.llm.word_hashes import mix
 from hrlens.session import materialize
 
@@ -90,20 +90,6 @@ def _bucket_pairs(keys: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         step += 1
 
 
-def _joined(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """The smallest place that links reach from each of ``count`` places."""
-    group = np.arange(count)
-    while True:
-        least = np.minimum(group[a], group[b])
-        moved = group.copy()
-        np.minimum.at(moved, group[a], least)
-        np.minimum.at(moved, group[b], least)
-        moved = moved[moved]
-        if (moved == group).all():
-            return group
-        group = moved
-
-
 def _compare(cosine: float):
     def links(table: pa.Table) -> pa.Table:
         """Link counts from the buckets of a task, with one neighbour to join each linked vector to."""
@@ -127,7 +113,7 @@ def _compare(cosine: float):
         a, b = (np.concatenate(side) for side in zip(*found))
         counts = np.bincount(places[a], weight[b], len(ids)) + np.bincount(places[b], weight[a], len(ids))
         linked = np.flatnonzero(counts)
-        group = _joined(len(ids), places[a], places[b])
+        group = joined(len(ids), places[a], places[b])
         return pa.table({"id": ids[linked], "near": ids[group[linked]], "n": counts[linked].astype(np.int64)})
 
     return links

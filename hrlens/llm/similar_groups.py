@@ -23,26 +23,65 @@ FILTER_BITS = 1 << 25
 #: Texts that one task compares with each other hold about this many characters.
 GROUP_CHARS = 4_000_000
 
+#: Links that a task joins in memory at a time.
+PORTION = 1_000_000
+
+
+def joined(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The smallest place that links reach from each of ``count`` places."""
+    group = np.arange(count)
+    while True:
+        least = np.minimum(group[a], group[b])
+        moved = group.copy()
+        np.minimum.at(moved, group[a], least)
+        np.minimum.at(moved, group[b], least)
+        moved = moved[moved]
+        if (moved == group).all():
+            return group
+        group = moved
+
+
+def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The links of a task, a portion at a time, as one link from each id to the smallest id that the portion joins it to."""
+
+    def star(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+        links = pa.Table.from_batches(held)
+        ids, places = np.unique(np.concatenate([links["a"].to_numpy(), links["b"].to_numpy()]), return_inverse=True)
+        group = joined(len(ids), places[: len(links)], places[len(links) :])
+        leaves = np.flatnonzero(group != np.arange(len(ids)))
+        return pa.RecordBatch.from_arrays([pa.array(ids[leaves]), pa.array(ids[group[leaves]])], ["a", "b"])
+
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= PORTION:
+            yield star(held)
+            held = []
+    if held:
+        yield star(held)
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """(id, component) of every id in the (a, b) rows of ``links``; the component is its smallest id.
 
-    Each pass joins every id to the neighbour (or itself) that is first in a random
-    order and then works on the joined graph, which shrinks by a constant
-    share, also for long chains. Rows with NULL or equal ids link nothing.
+    Each pass first joins what the links of one task connect. Then every id is joined to the neighbour (or
+    itself) that is first: by id, which ends stars at once, and in every other pass in a random order, which
+    shrinks long chains by a constant share. Rows with NULL or equal ids link nothing.
     """
     links = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     links = materialize(links, "links")
     roots = links.select(F.col("a").alias("id")).union(links.select("b")).distinct().withColumn("root", F.col("id"))
     turn = 0
     while not links.isEmpty():
-        order = lambda c: F.struct(F.xxhash64(c, F.lit(turn)).alias("rank"), F.col(c).alias("id"))
-        both = links.union(links.select("b", "a"))
+        rank = lambda c: F.xxhash64(c, F.lit(turn)) if turn % 2 else F.lit(0).cast("long")
+        order = lambda c: F.struct(rank(c).alias("rank"), F.col(c).alias("id"))
+        near = links.mapInArrow(_stars, "a long, b long")
+        both = near.union(near.select("b", "a"))
         first = both.groupBy("a").agg(F.min(order("b")).alias("near"))
         first = materialize(first.select("a", F.least("near", order("a"))["id"].alias("to")), "steps")
         roots = roots.join(first.select(F.col("a").alias("root"), "to"), "root", "left")
         roots = roots.select("id", F.coalesce("to", "root").alias("root"))
-        moved = links.join(first, "a").select("b", F.col("to").alias("a"))
+        moved = near.join(first, "a").select("b", F.col("to").alias("a"))
         moved = moved.join(first.select(F.col("a").alias("b"), F.col("to").alias("c")), "b")
         moved = moved.where("a <> c").select(F.greatest("a", "c").alias("a"), F.least("a", "c").alias("b"))
         links = materialize(moved.distinct(), "links")
