@@ -42,6 +42,15 @@ def mean_money(sum_cents: Column, count: Column) -> Column:
     return (rounded_cents.cast("decimal(20,0)") / F.lit(100)).cast("decimal(12,2)")
 
 
+def percent_change(new: Column, old: Column) -> Column:
+    """(new - old) / old of two money amounts in percent, to two places, halves away from zero.
+
+    Computed exactly in cents; 0 when either amount is NULL or ``old`` is 0.
+    """
+    hundredths = round_ratio((cents(new) - cents(old)) * F.lit(10000), cents(old))
+    return F.coalesce(hundredths.cast("double") / F.lit(100.0), F.lit(0.0))
+
+
 def money_label(value: Column) -> Column:
     """'$' and the amount rounded to whole units, halves to even, with thousands commas."""
     return F.when(value.isNotNull(), F.concat(F.lit("$"), F.format_number(value.cast("double"), 0)))

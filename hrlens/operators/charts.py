@@ -197,6 +197,12 @@ def growth_bucket(growth: F.Column) -> F.Column:
     return expr
 
 
+def growth_range(growth: F.Column) -> F.Column:
+    """Label of the growth range holding ``growth``."""
+    labels = F.array(*[F.lit(label) for _, label, _ in GROWTH_BUCKETS])
+    return F.element_at(labels, growth_bucket(growth))
+
+
 def salary_growth_buckets(growth_rows: DataFrame) -> DataFrame:
     """Employees per growth range, always five rows in range order, empty ranges as 0.
 

@@ -9,13 +9,24 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hrlens.operators import aggregates, charts, cleaning, lookups, metrics, rankings, sequences
+from hrlens.operators import (
+    aggregates,
+    charts,
+    cleaning,
+    lookups,
+    metrics,
+    pay,
+    people,
+    rankings,
+    reporting_lines,
+    sequences,
+)
 from hrlens.plans import dashboard, publish
 from hrlens.reference_sql import reference_sql
 from hrlens.session import fresh_output_folder
 from hrlens.sources import exports, extract
-from hrlens.streaming import extract_stream
-from hrlens.sources.tables import read_hr_tables, scan_tables as _scan_tables
+from hrlens.sources.tables import read_hr_tables, read_pay_history, scan_tables as _scan_tables
+from hrlens.streaming import extract_stream, staff_master
 
 
 def scan_tables(spark: SparkSession, folder: str) -> DataFrame:
@@ -356,3 +367,44 @@ def stream_extract_ingest(spark: SparkSession, folder: str) -> DataFrame:
     )
     query.awaitTermination()
     return spark.read.parquet(f"{out}/clean").select(*extract.INGESTED_COLUMNS)
+
+
+def department_starting_pay(spark: SparkSession, folder: str) -> DataFrame:
+    """Hires and starting salaries per department name and hire year, from pay history."""
+    return pay.department_starting_pay(read_pay_history(spark, folder), read_hr_tables(spark, folder).departments)
+
+
+def personal_salary_growth(spark: SparkSession, folder: str) -> DataFrame:
+    """Each employee's salary against their own salary at hire, in percent."""
+    return pay.personal_salary_growth(read_pay_history(spark, folder), read_hr_tables(spark, folder).employees)
+
+
+def reporting_line_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Level of every employee, and the number and salaries of all people below them."""
+    return reporting_lines.reporting_line_rollup(read_hr_tables(spark, folder).employees)
+
+
+def workforce_movements(spark: SparkSession, folder: str) -> DataFrame:
+    """Yearly headcount, joiners, leavers and attrition per department, from the newest line of every person."""
+    return people.workforce_movements(ingest_staff_extract(spark, folder))
+
+
+def reconcile_staff_extract(spark: SparkSession, folder: str) -> DataFrame:
+    """Fields in which the newest dump line of each person differs from the employees table."""
+    return people.reconcile_staff_extract(
+        ingest_staff_extract(spark, folder), read_hr_tables(spark, folder).employees
+    )
+
+
+def listing_top_places(spark: SparkSession, folder: str) -> DataFrame:
+    """Largest department and top city of each export folder whose employee dump names them."""
+    return extract.listing_top_places(extract.read_staff_listing(spark, folder))
+
+
+def staff_master_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Takes the extract in as a stream and returns the current record of every person."""
+    out = _fresh(spark, "staff-master")
+    staff_master.start_staff_master(
+        spark, folder, f"{out}/master", f"{out}/checkpoint", file_pattern="staff_extract*.parquet"
+    ).awaitTermination()
+    return staff_master.staff_master(spark, f"{out}/master")

@@ -80,6 +80,21 @@ STAFF_EXTRACT = _struct(
     ("source_file", _TEXT), ("line_no", _ID), *[(name, _TEXT) for name in EXTRACT_FIELDS]
 )
 
+# A dump that names places instead of ids.
+STAFF_LISTING = _struct(
+    ("source_file", _TEXT), ("line_no", _ID), ("employee_id", _TEXT), ("department", _TEXT), ("city", _TEXT)
+)
+
+# What people earned from which day on; record_id tells the order of entry.
+PAY_HISTORY = _struct(
+    ("record_id", _ID),
+    ("employee_id", _ID),
+    ("start_date", _DATE),
+    ("job_id", _TEXT),
+    ("department_id", _ID),
+    ("salary", _MONEY),
+)
+
 # Report name -> output schema. These are the column names used in code; the CSV
 # header of each column is given by display_header().
 REPORTS: dict[str, T.StructType] = {

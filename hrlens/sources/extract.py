@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hrlens.functions.dates import DEFAULT_AS_OF, as_date
-from hrlens.operators.cleaning import clean_table
-from hrlens.schemas import EXTRACT_FIELDS, STAFF_EXTRACT
+from hrlens.operators.cleaning import clean_strings, clean_table, nullify_tokens
+from hrlens.schemas import EXTRACT_FIELDS, STAFF_EXTRACT, STAFF_LISTING
 from hrlens.sources.tables import conform
 
 __all__ = ["EXTRACT_FIELDS", "EXTRACT_DATES", "EXTRACT_NUMBERS", "INGESTED_COLUMNS"]
@@ -121,3 +121,33 @@ def extract_hiring_trends(ingested: DataFrame) -> DataFrame:
         .groupBy("directory", F.year("hire_date").cast("long").alias("year"))
         .agg(F.count(F.lit(1)).cast("long").alias("hires"))
     )
+
+
+def read_staff_listing(spark: SparkSession, folder: str) -> DataFrame:
+    """The dumps that name places instead of ids, checked against their fixed schema."""
+    return conform(spark.read.parquet(f"{folder.rstrip('/')}/staff_listing.parquet"), STAFF_LISTING, "staff_listing")
+
+
+def listing_top_places(listing: DataFrame) -> DataFrame:
+    """Most frequent department and city of each export folder's employee dump.
+
+    Ties go to the lowest text; a folder whose dump names no place gives NULL. Lines
+    are first counted per folder and place, so a large folder is not gathered.
+    """
+    lines = employee_dump_lines(csv_lines(listing))
+    cleaned = clean_strings(nullify_tokens(lines, ["department", "city"]), ["department", "city"])
+    kinds = F.array(
+        F.struct(F.lit("department").alias("kind"), F.col("department").alias("place")),
+        F.struct(F.lit("city").alias("kind"), F.col("city").alias("place")),
+    )
+    counted = cleaned.select("directory", F.inline(kinds)).groupBy("directory", "kind", "place").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+
+    def top(kind: str) -> Column:
+        known = (F.col("kind") == kind) & F.col("place").isNotNull()
+        return F.min_by("place", F.when(known, F.struct(-F.col("n"), F.col("place"))))
+
+    return counted.groupBy("directory").agg(
+        top("department").alias("largest_department"), top("city").alias("top_location")
+    )

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hrlens.schemas import BASE_TABLES
+from hrlens.schemas import BASE_TABLES, PAY_HISTORY
 
 TABLE_ORDER = ["regions", "countries", "locations", "departments", "jobs", "employees", "job_history"]
 
@@ -87,6 +87,11 @@ def read_hr_tables(spark: SparkSession, folder: str) -> HrTables:
     return HrTables(**{name: read_table(spark, folder, name) for name in TABLE_ORDER})
 
 
+def read_pay_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The pay history stored under ``folder``, checked against its fixed schema."""
+    return conform(spark.read.parquet(f"{folder.rstrip('/')}/pay_history.parquet"), PAY_HISTORY, "pay_history")
+
+
 def from_frames(frames: dict[str, DataFrame]) -> HrTables:
     """Builds the table bundle from DataFrames that already exist (tests, other sources)."""
     return HrTables(**{name: conform(frames[name], BASE_TABLES[name], name) for name in TABLE_ORDER})

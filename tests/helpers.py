@@ -18,6 +18,8 @@ TABLES = [
     "employees",
     "job_history",
     "staff_extract",
+    "staff_listing",
+    "pay_history",
 ]
 
 
