@@ -28,7 +28,7 @@ def harmless_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 
 def documents_without_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All documents, without long lines that an earlier document or line has."""
+    """All documents, without repeated lines; the first of each stays."""
     cleaned = without_repeated_lines(docs)
     size = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars"))
     return cleaned.withColumn("n_chars", size.cast("long")).select(docs.columns)

@@ -1,8 +1,9 @@
 """Removal of lines that repeat, exactly or with a few edits, anywhere in a table of documents.
 
-Two lines within ``EDITS`` edits have one of ``EDITS`` + 1 segments in common, shifted by no more than the edits
+Two lines within k edits have one of k + 1 segments in common, shifted by no more than the edits
 allow. Each line gives keys for its own segments and for the shifted substrings at which a line of its length, or
-up to ``EDITS`` bytes shorter, would have them. Lines that share a key are compared by edit distance.
+up to k bytes shorter, would have them. Lines that share a key are compared by edit distance.
+Every line with a word is compared; a short one is taken out only where enough documents share it.
 """
 
 from __future__ import annotations
@@ -26,40 +27,53 @@ from hrlens.llm.similar_groups import (
 from hrlens.llm.word_hashes import blocks, mix, prefix_hashes, span_hashes, text_bytes, word_spans
 from hrlens.session import materialize
 
-#: Bytes that may be inserted, deleted or replaced between two lines that count as the same.
+#: Bytes that may be inserted, deleted or replaced between two lines that count as the same, at most.
 EDITS = 2
-#: Shorter lines are left alone: headings, list items and short sentences repeat in any collection.
-LEAST_WORDS = 20
+#: One edit is allowed for so many bytes of the shorter line: in a few words, a changed letter makes another text.
+EDIT_BYTES = 16
+#: Lines with fewer words may be headings, list items or short sentences, which two authors can write independently.
+SHORT_WORDS = 20
+#: Such a line counts as repeated when at least so many documents have it.
+SHARED = 3
 
 
-def _shifts() -> list[tuple[int, int, int]]:
+def _shifts(edits: int) -> list[tuple[int, int, int]]:
     """(missing bytes, segment, shift) of all substrings that have to be looked up."""
     found = []
-    for missing in range(EDITS + 1):
-        for segment in range(EDITS + 1):
-            after = EDITS - segment
+    for missing in range(edits + 1):
+        for segment in range(edits + 1):
+            after = edits - segment
             low, high = max(-segment, missing - after), min(segment, missing + after)
             found += [(missing, segment, shift) for shift in range(low, high + 1)]
     return found
 
 
-SHIFTS = _shifts()
+SHIFTS = _shifts(EDITS)
+#: Whether lines with so many edits (row) need the substring (column); fewer edits need fewer of the same ones.
+_NEEDED = np.array([[edits > 0 and shift in _shifts(edits) for shift in SHIFTS] for edits in range(EDITS + 1)])
+
+
+def allowed_edits(length):
+    """The edits allowed between two lines, the shorter of which has ``length`` bytes."""
+    return np.clip(length // EDIT_BYTES, 0, EDITS)
 
 
 def segment_keys(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A row of keys for each line [start, end) of the text behind ``sums``."""
+    """A row of keys for each line [start, end) of the text behind ``sums``; places without a segment repeat one key of its own."""
     keys = np.zeros((len(starts), len(SHIFTS)), dtype=np.uint64)
     for column, (missing, segment, shift) in enumerate(SHIFTS):
         length = ends - starts - missing
-        begin = starts + length * segment // (EDITS + 1) + shift
-        end = starts + length * (segment + 1) // (EDITS + 1) + shift
+        edits = allowed_edits(length)
+        needed = _NEEDED[edits, column]
+        begin = np.where(needed, starts + length * segment // (edits + 1) + shift, starts)
+        end = np.where(needed, starts + length * (segment + 1) // (edits + 1) + shift, ends)
         part = span_hashes(sums, begin, end)
-        keys[:, column] = mix(part + (length * (EDITS + 1) + segment).astype(np.uint64))
+        keys[:, column] = mix(part + np.where(needed, length * (EDITS + 1) + segment, 0).astype(np.uint64))
     return keys
 
 
-def _long_lines(texts: pa.Array) -> Iterator[tuple[np.ndarray, ...]]:
-    """Blocks of (row, line number, start, end, sums, bytes) of the lines with enough words, outer white space cut off."""
+def _lines(texts: pa.Array) -> Iterator[tuple[np.ndarray, ...]]:
+    """Blocks of (row, line number, words, start, end, sums, bytes) of the lines with a word, outer white space cut off."""
     data, bounds = text_bytes(texts)
     for first, last in blocks(bounds):
         part, rows = data[bounds[first] : bounds[last]], bounds[first : last + 1] - bounds[first]
@@ -67,10 +81,11 @@ def _long_lines(texts: pa.Array) -> Iterator[tuple[np.ndarray, ...]]:
         cuts = np.unique(np.concatenate([rows[:-1][np.diff(rows) > 0], feeds + 1]))
         cuts = cuts[cuts < len(part)]
         starts, ends, words = word_spans(part, np.append(cuts, len(part)))
-        long = np.flatnonzero(np.diff(words) >= LEAST_WORDS)
-        row = np.searchsorted(rows, cuts[long], side="right") - 1
-        number = np.searchsorted(feeds, cuts[long]) - np.searchsorted(feeds, rows[row])
-        yield first + row, number, starts[words[long]], ends[words[long + 1] - 1], prefix_hashes(part), part
+        counts = np.diff(words)
+        full = np.flatnonzero(counts)
+        row = np.searchsorted(rows, cuts[full], side="right") - 1
+        number = np.searchsorted(feeds, cuts[full]) - np.searchsorted(feeds, rows[row])
+        yield first + row, number, counts[full], starts[words[full]], ends[words[full + 1] - 1], prefix_hashes(part), part
 
 
 def within_edits(a: bytes, b: bytes, edits: int = EDITS) -> bool:
@@ -114,41 +129,44 @@ def _compare(table: pa.Table) -> np.ndarray:
         near = near[np.abs(bags[near] - bags[i]).sum(axis=1) <= 2 * EDITS]
         return near[np.isin(keys[near], keys[i]).any(axis=1)]
 
-    return link_all(len(lines), partners, lambda i, j: within_edits(lines[i], lines[j]))
+    allowed = allowed_edits(sizes).tolist()
+    return link_all(len(lines), partners, lambda i, j: within_edits(lines[i], lines[j], min(allowed[i], allowed[j])))
 
 
-def repeated_lines(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def repeated_lines(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", shared: int = SHARED) -> DataFrame:
     """(id, lines): the numbers, from 0, of the lines of each document that repeat an earlier line.
 
-    Lines are cut at line feeds and compared without case (A-Z) and outer white space; those with fewer than
-    ``LEAST_WORDS`` words are never listed. Of all lines that links of at most ``EDITS`` edits connect, the first stays:
-    that of the smallest id, then of the smallest number. Rows that repeat an id are one document. Rows without an
-    id are left alone; documents without such lines are not in the result.
+    Lines are cut at line feeds and compared without case (A-Z) and outer white space. Two are the same within one edit
+    for each ``EDIT_BYTES`` bytes, up to ``EDITS``. Of all lines that such links connect, the first stays:
+    that of the smallest id, then of the smallest number. Those with fewer than ``SHORT_WORDS`` words all stay
+    unless ``shared`` documents have them. Rows that repeat an id are one document. Rows without an
+    id are left alone; documents without repeated lines are not in the result.
     """
     rows = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")).where("id is not null")
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, number, starts, ends, sums, _ in _long_lines(batch["text"]):
+            for row, number, words, starts, ends, sums, _ in _lines(batch["text"]):
                 keys = segment_keys(sums, starts, ends).view(np.int64)
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch["id"].take(pa.array(row)),
                         pa.array(number, pa.int32()),
+                        pa.array(words < SHORT_WORDS),
                         pa.array(span_hashes(sums, starts, ends).view(np.int64)),
                         pa.FixedSizeListArray.from_arrays(pa.array(keys.ravel()), len(SHIFTS)).cast(pa.list_(pa.int64())),
                     ],
-                    ["doc", "number", "id", "keys"],
+                    ["doc", "number", "short", "id", "keys"],
                 )
 
-    found = materialize(rows.mapInArrow(find, "doc long, number int, id long, keys array<long>"), "lines")
+    found = materialize(rows.mapInArrow(find, "doc long, number int, short boolean, id long, keys array<long>"), "lines")
     lines = materialize(found.groupBy("id").agg(F.any_value("keys").alias("keys")), "distinct-lines")
-    close = materialize(groups_by_key(lines).join(lines, "id"), "candidates")
+    close = materialize(groups_by_key(lines.select("id", F.array_distinct("keys").alias("keys"))).join(lines, "id"), "candidates")
     held = membership_filter(close)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, _, starts, ends, sums, data in _long_lines(batch["text"]):
+            for _, _, _, starts, ends, sums, data in _lines(batch["text"]):
                 ids = pa.array(span_hashes(sums, starts, ends).view(np.int64))
                 near = np.flatnonzero(may_be_among(held, ids))
                 texts = [data[starts[i] : ends[i]].tobytes() for i in near]
@@ -157,19 +175,21 @@ def repeated_lines(documents: DataFrame, id_column: str = "doc_id", text_column:
     texts = rows.select("text").mapInArrow(read, "id long, line binary").groupBy("id").agg(F.first("line").alias("line"))
     links = verified_links(close.join(texts, "id").select("component", "id", "line", "keys"), "line", _compare)
     groups = connected_components(links)
-    placed = found.select("doc", "number", "id").join(groups, "id", "left")
-    placed = placed.select("doc", "number", F.coalesce("component", "id").alias("line"))
-    first = placed.groupBy("line").agg(F.min(F.struct("doc", "number")).alias("first"), F.count("*").alias("n")).where("n > 1")
-    again = placed.join(first, "line").where(F.struct("doc", "number") > F.col("first"))
+    placed = found.select("doc", "number", "short", "id").join(groups, "id", "left")
+    placed = placed.select("doc", "number", "short", F.coalesce("component", "id").alias("line"))
+    inside = placed.groupBy("line", "doc").agg(F.min("number").alias("number"), F.count("*").alias("n"))
+    first = inside.groupBy("line").agg(F.min(F.struct("doc", "number")).alias("first"), F.sum("n").alias("n"), F.count("*").alias("documents"))
+    again = placed.join(first.where("n > 1"), "line").where(F.struct("doc", "number") > F.col("first"))
+    again = again.where(~F.col("short") | (F.col("documents") >= shared))
     return again.groupBy(F.col("doc").alias("id")).agg(F.array_sort(F.collect_set("number")).alias("lines"))
 
 
-def without_repeated_lines(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def without_repeated_lines(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", shared: int = SHARED) -> DataFrame:
     """``documents`` without the lines that ``repeated_lines`` lists; the number of lines taken is in ``n_removed``.
 
     Every row stays, also one that has no line left. A column named ``n_removed`` is replaced.
     """
-    again = repeated_lines(documents, id_column, text_column).select(F.col("id").alias("_id"), F.col("lines").alias("_lines"))
+    again = repeated_lines(documents, id_column, text_column, shared).select(F.col("id").alias("_id"), F.col("lines").alias("_lines"))
     joined = documents.drop("n_removed").join(again, F.col(id_column).cast("long") == F.col("_id"), "left")
     kept = F.filter(F.split(text_column, "\n"), lambda line, i: ~F.array_contains("_lines", i))
     text = F.when(F.col("_id").isNull(), F.col(text_column)).otherwise(F.array_join(kept, "\n"))
@@ -178,6 +198,6 @@ def without_repeated_lines(documents: DataFrame, id_column: str = "doc_id", text
 
 
 def document_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents without the long lines that repeat across or within them."""
+    """All documents without the lines that repeat across or within them."""
     documents = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
     return without_repeated_lines(documents)

@@ -98,6 +98,15 @@ def test_lines_within_two_edits_go(spark):
     assert kept[4] == (None, 0) and kept[None] == (line, 0)
 
 
+def test_short_lines_go_where_enough_documents_share_them(spark):
+    # Made-up site furniture, a heading that two documents share, and a refrain inside one document.
+    notice = "Subscribe to our newsletter today"
+    texts = [f"{notice}\nOverview\nhey\nhey", f"Overview\n{notice.upper()}\nown words", f"Menu\n{notice}!", "MENU\nrest", "Menu\nMen"]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    kept = {r.doc_id: (r.text, r.n_removed) for r in line_dedup.without_repeated_lines(frame).collect()}
+    assert kept == {0: (texts[0], 0), 1: ("Overview\nown words", 1), 2: ("Menu", 1), 3: ("rest", 1), 4: ("Men", 1)}
+
+
 def test_edit_distance_within_band():
     def distance(a, b):
         row = list(range(len(b) + 1))
