@@ -14,6 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hrlens.llm.near_duplicates import near_duplicate_groups
+
 #: Words in a sequence, with one for the end of each document.
 CAPACITY = 2048
 #: Pieces that are packed together; each such shard has its own bins.
@@ -104,6 +106,10 @@ TEXT_CLUSTER = r"xxhash64(lower(regexp_replace(text, '[\\x20\\x09-\\x0D]+', ' ')
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents packed into sequences of 2048 words, no source and no repeated text twice in one."""
+    """All documents packed into sequences of 2048 words, no source and no two near duplicates in one."""
     documents = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text", "source")
-    return pack(documents, TEXT_SIZE, "source", TEXT_CLUSTER)
+    groups = near_duplicate_groups(documents).where("n_shingles > 0")
+    groups = groups.select(F.col("id").alias("doc_id"), "component_id").distinct()
+    # Texts without words and rows without an id are in no group; equal ones are still kept apart.
+    sized = documents.select("doc_id", "source", F.expr(TEXT_SIZE).alias("size"), F.expr(TEXT_CLUSTER).alias("same"))
+    return pack(sized.join(groups, "doc_id", "left"), "size", "source", "coalesce(component_id, same)")

@@ -177,6 +177,15 @@ def test_packing_keeps_every_word_and_separates_sources(documents, texts):
         assert sum(n for _, n, _ in parts) <= 256 and len({s for *_, s in parts}) == len(parts)
 
 
+def test_near_copies_are_packed_apart(spark, tmp_path):
+    # Made-up copies of one text, each with another last word and from another source.
+    text = " ".join(f"word{i}" for i in range(60))
+    rows = [(i, f"{text} end{i}", f"s{i}") for i in range(6)] + [(6, "something else", "s6"), (7, "", "s7"), (8, " ", "s8")]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(str(tmp_path / "documents.parquet"))
+    bins = {r.doc_id: (r.shard, r.bin) for r in bin_packing.packed_documents(spark, str(tmp_path)).collect()}
+    assert len(bins) == 9 and len({bins[i] for i in range(6)}) == 6
+
+
 def test_pipeline_keeps_the_columns_and_ends_packed(spark, tmp_path, documents):
     documents.drop("keys").write.parquet(str(tmp_path / "documents.parquet"))
     spark.createDataFrame([(1, 1, 0), (2, 1, 0)], "doc_id long, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
