@@ -1,6 +1,6 @@
 """URL filter: explicit rules first, then what the labelled URLs of a host say about its path templates.
 
-The paths of a host form a tree. Numbers, and segments that few of the host's URLs share, become wildcards. A branch whose
+The paths of a host form a tree. Numbers, and segments that few URLs share, become wildcards. A branch whose
 share of blocked URLs does not differ from that of the branch above by more than chance is merged with it.
 A template is rejected when the smoothed share of blocked URLs on it is high.
 """
@@ -21,8 +21,9 @@ RULES = (
 
 #: Segments of a path that the tree tells apart; what follows them is one wildcard.
 DEPTH = 6
-#: A segment is kept as it is if at least this share of the host's URLs of that depth have it.
-COMMON = 0.02
+#: A segment is kept as it is if so many URLs of the host have it at that depth, or so many labelled ones, or on a small
+#: host this share of them. A name too many does no harm, since branches that do not differ are judged as one.
+COMMON, COMMON_LABELLED, COMMON_SHARE = 20, 5, 0.02
 #: Expected share of blocked URLs without evidence, and how many labelled URLs that expectation counts for.
 PRIOR, PRIOR_WEIGHT = 0.1, 4.0
 #: Standard deviations by which a branch must differ to be judged by itself.
@@ -58,10 +59,12 @@ def _shape(path: Column) -> Column:
 def host_templates(urls: DataFrame) -> DataFrame:
     """(host, shape, template) for each distinct path shape; ``urls`` has (host, shape, n, blocked, allowed)."""
     segments = F.filter(F.split("shape", "/"), lambda s: s != "")
-    rows = urls.select("host", "shape", "n", F.posexplode(F.slice(segments, 1, DEPTH)).alias("depth", "segment"))
-    here = rows.groupBy("host", "depth", "segment").agg(F.sum("n").alias("here"))
+    labelled = (F.col("blocked") + F.col("allowed")).alias("labelled")
+    rows = urls.select("host", "shape", "n", labelled, F.posexplode(F.slice(segments, 1, DEPTH)).alias("depth", "segment"))
+    here = rows.groupBy("host", "depth", "segment").agg(F.sum("n").alias("here"), F.sum("labelled").alias("labelled"))
     every = here.groupBy("host", "depth").agg(F.sum("here").alias("every"))
-    kept = here.join(every, ["host", "depth"]).where(F.col("here") >= COMMON * F.col("every"))
+    common = (F.col("here") >= COMMON) | (F.col("labelled") >= COMMON_LABELLED) | (F.col("here") >= COMMON_SHARE * F.col("every"))
+    kept = here.join(every, ["host", "depth"]).where(common)
     kept = kept.where(~F.col("segment").rlike("^0")).select("host", "depth", "segment", F.lit(True).alias("kept"))
     named = rows.join(kept, ["host", "depth", "segment"], "left")
     name = F.struct("depth", F.when(F.col("kept"), F.col("segment")).otherwise("*").alias("name"))

@@ -6,6 +6,7 @@ import gzip
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from hrlens.llm import embedding_dedup, legacy_archive, url_templates
 
@@ -56,6 +57,19 @@ def test_url_rules_and_learned_templates(spark):
     assert rows[46] == ("bad.test", "/x/99", None, "block")
 
 
+def verdicts(spark, rules, **urls):
+    """The verdicts on ``count`` numbered pages below each start, by name."""
+    rows = [(name, f"http://site.test{start}{i}") for name, (start, count) in urls.items() for i in range(100, 100 + count)]
+    found = url_templates.filter_urls(spark.createDataFrame(rows, "page_id string, url string"), rules=rules)
+    return {r.page_id: r.verdicts for r in found.groupBy("page_id").agg(F.array_sort(F.collect_set("verdict")).alias("verdicts")).collect()}
+
+
+def test_small_sections_of_a_large_host_are_judged_by_themselves(spark):
+    rules = (("allow", "site.test", "/fr/"), ("block", "site.test", "/de/"))
+    found = verdicts(spark, rules, fr=("/fr/p", 6000), de=("/de/p", 60), about=("/about/p", 30))
+    assert found == {"fr": ["allow"], "de": ["block"], "about": ["allow"]}
+
+
 def test_vector_groups_equal_brute_force(spark):
     pick = np.random.default_rng(2)
     base = pick.normal(size=(60, 64))
