@@ -2,7 +2,7 @@
 
 The paths of a host form a tree. Numbers, and segments that few URLs share, become wildcards. A branch whose
 share of blocked URLs does not differ from that of the branch above by more than chance is merged with it.
-A template is rejected when the smoothed share of blocked URLs on it is high.
+A template is rejected when it has labelled URLs of its own and the smoothed share of blocked ones is high.
 """
 
 from __future__ import annotations
@@ -73,7 +73,10 @@ def host_templates(urls: DataFrame) -> DataFrame:
 
 
 def judge_templates(urls: DataFrame) -> DataFrame:
-    """(host, shape, template, blocked_share): the smoothed share of blocked URLs on the template of each path shape."""
+    """(host, shape, template, blocked_share): the smoothed share of blocked URLs on the template of each path shape.
+
+    It is ``PRIOR`` for a template without labelled URLs, whatever the branches above it have.
+    """
     empty = F.array().cast("array<string>")
     shapes = urls.join(host_templates(urls), ["host", "shape"], "left")
     shapes = shapes.withColumn("template", F.coalesce("template", empty))
@@ -84,7 +87,8 @@ def judge_templates(urls: DataFrame) -> DataFrame:
         F.sum("blocked").cast("double").alias("blocked"),
         F.sum(F.col("blocked") + F.col("allowed")).cast("double").alias("known"),
     )
-    above = branches.select("host", "template", "branch").join(sums, ["host", "branch"])
+    own = (F.col("blocked") + F.col("allowed")).alias("own")
+    above = branches.select("host", "template", "branch", own).join(sums, ["host", "branch"])
     way = F.array_sort(F.collect_list(F.struct(F.size("branch").alias("depth"), "blocked", "known")))
 
     def step(share: Column, branch: Column) -> Column:
@@ -93,8 +97,9 @@ def judge_templates(urls: DataFrame) -> DataFrame:
         own = (branch["blocked"] + PRIOR_WEIGHT * share) / (branch["known"] + PRIOR_WEIGHT)
         return F.when(F.abs(branch["blocked"] - expected) > DIFFERS * spread, own).otherwise(share)
 
-    judged = above.groupBy("host", "template").agg(way.alias("way"))
-    judged = judged.select("host", "template", F.aggregate("way", F.lit(PRIOR), step).alias("blocked_share"))
+    judged = above.groupBy("host", "template").agg(way.alias("way"), F.max("own").alias("own"))
+    share = F.when(F.col("own") > 0, F.aggregate("way", F.lit(PRIOR), step)).otherwise(PRIOR)
+    judged = judged.select("host", "template", share.alias("blocked_share"))
     return shapes.select("host", "shape", "template").join(judged, ["host", "template"])
 
 

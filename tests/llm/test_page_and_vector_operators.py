@@ -70,6 +70,11 @@ def test_small_sections_of_a_large_host_are_judged_by_themselves(spark):
     assert found == {"fr": ["allow"], "de": ["block"], "about": ["allow"]}
 
 
+def test_templates_without_labelled_urls_are_allowed(spark):
+    found = verdicts(spark, (("block", "site.test", "/de/"),), de=("/de/p", 30), news=("/news/p", 50))
+    assert found == {"de": ["block"], "news": ["allow"]}
+
+
 def test_vector_groups_equal_brute_force(spark):
     pick = np.random.default_rng(2)
     base = pick.normal(size=(60, 64))
