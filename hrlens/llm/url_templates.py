@@ -19,8 +19,6 @@ RULES = (
     ("block", "com", "/de/"),
 )
 
-#: Segments of a path that the tree tells apart; what follows them is one wildcard.
-DEPTH = 6
 #: A segment is kept as it is if so many URLs of the host have it at that depth, or so many labelled ones, or on a small
 #: host this share of them. A name too many does no harm, since branches that do not differ are judged as one.
 COMMON, COMMON_LABELLED, COMMON_SHARE = 20, 5, 0.02
@@ -60,7 +58,7 @@ def host_templates(urls: DataFrame) -> DataFrame:
     """(host, shape, template) for each distinct path shape; ``urls`` has (host, shape, n, blocked, allowed)."""
     segments = F.filter(F.split("shape", "/"), lambda s: s != "")
     labelled = (F.col("blocked") + F.col("allowed")).alias("labelled")
-    rows = urls.select("host", "shape", "n", labelled, F.posexplode(F.slice(segments, 1, DEPTH)).alias("depth", "segment"))
+    rows = urls.select("host", "shape", "n", labelled, F.posexplode(segments).alias("depth", "segment"))
     here = rows.groupBy("host", "depth", "segment").agg(F.sum("n").alias("here"), F.sum("labelled").alias("labelled"))
     every = here.groupBy("host", "depth").agg(F.sum("here").alias("every"))
     common = (F.col("here") >= COMMON) | (F.col("labelled") >= COMMON_LABELLED) | (F.col("here") >= COMMON_SHARE * F.col("every"))

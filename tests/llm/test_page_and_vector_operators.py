@@ -75,6 +75,12 @@ def test_templates_without_labelled_urls_are_allowed(spark):
     assert found == {"de": ["block"], "news": ["allow"]}
 
 
+def test_templates_differ_in_deep_segments(spark):
+    deep = "/a/b/c/d/e/f"
+    found = verdicts(spark, (("block", "site.test", f"{deep}/ads/1"),), ads=(f"{deep}/ads/", 60), more=(f"{deep}/ads/9", 5), news=(f"{deep}/news/", 30))
+    assert found == {"ads": ["block"], "more": ["block"], "news": ["allow"]}
+
+
 def test_vector_groups_equal_brute_force(spark):
     pick = np.random.default_rng(2)
     base = pick.normal(size=(60, 64))
