@@ -8,6 +8,7 @@ m * m tables. Documents that share a key are compared on their full sets.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,12 +28,23 @@ from hrlens.llm.similar_groups import (
 from hrlens.llm.word_hashes import hashed_words, mix, ngrams
 from hrlens.session import materialize
 
-#: Entries of each collection, and minima in an entry. Two sets that share 85 % of their union miss every table
-#: with a probability of 0.001.
-ENTRIES = 8
-MINIMA = 3
+#: Two sets that share just the wanted part of their union miss every table with at most this probability.
+MISS = 0.001
+#: Entries of each collection up to which an entry has more than one minimum, and the most minima in one.
+FEW_ENTRIES, MOST_MINIMA = 12, 3
 
-_SEEDS = mix(np.arange(1, 4 * ENTRIES * MINIMA + 1, dtype=np.uint64) << np.uint64(20)).reshape(2, -1)
+
+def table_sizes(percent: int) -> tuple[int, int]:
+    """Entries of each collection, and minima in an entry, that keep to ``MISS`` for sets that share ``percent`` % of their union.
+
+    For 80 % these are 11 and 3, with a probability of 0.0007.
+    """
+    for minima in range(MOST_MINIMA, 0, -1):
+        differ = 1 - (min(max(percent, 1), 99) / 100) ** minima
+        entries = math.ceil(math.log(1 - math.sqrt(1 - MISS)) / math.log(differ))
+        if entries <= FEW_ENTRIES:
+            break
+    return entries, minima
 
 
 def shingle_sets(texts: pa.Array, size: int) -> Iterator[list[np.ndarray]]:
@@ -42,19 +54,21 @@ def shingle_sets(texts: pa.Array, size: int) -> Iterator[list[np.ndarray]]:
         yield [np.unique(found[cuts[i] : cuts[i + 1]]) for i in range(last - first)]
 
 
-def _entries(sets: list[np.ndarray]) -> np.ndarray:
-    """A row of 2 * ENTRIES hashes for every set; none of the sets is empty."""
+def _entries(sets: list[np.ndarray], count: int, minima: int) -> np.ndarray:
+    """A row of 2 * ``count`` hashes for every set; none of the sets is empty."""
+    seeds = mix(np.arange(1, 4 * count * minima + 1, dtype=np.uint64) << np.uint64(20)).reshape(2, -1)
     joined = np.concatenate(sets)
     starts = np.cumsum([0] + [len(s) for s in sets[:-1]])
-    entries = np.zeros((2 * ENTRIES, len(sets)), dtype=np.uint64)
-    for i in range(2 * ENTRIES * MINIMA):
-        least = np.minimum.reduceat((joined ^ _SEEDS[0, i]) * (_SEEDS[1, i] | np.uint64(1)), starts)
-        entries[i // MINIMA] = mix(entries[i // MINIMA] + least)
+    entries = np.zeros((2 * count, len(sets)), dtype=np.uint64)
+    for i in range(2 * count * minima):
+        least = np.minimum.reduceat((joined ^ seeds[0, i]) * (seeds[1, i] | np.uint64(1)), starts)
+        entries[i // minima] = mix(entries[i // minima] + least)
     return entries.T
 
 
-def signatures(documents: DataFrame, id_column: str, text_column: str, shingle_words: int) -> DataFrame:
+def signatures(documents: DataFrame, id_column: str, text_column: str, shingle_words: int, percent: int) -> DataFrame:
     """(id, n_shingles, digest, entries) of every row; the digest is equal for equal sets only."""
+    count, minima = table_sizes(percent)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -62,7 +76,7 @@ def signatures(documents: DataFrame, id_column: str, text_column: str, shingle_w
             for sets in shingle_sets(batch["text"], shingle_words):
                 sizes += map(len, sets)
                 digests += [(mix(s).sum(dtype=np.uint64) ^ np.uint64(len(s))).astype(np.int64) for s in sets]
-                made = iter(_entries([s for s in sets if len(s)]).view(np.int64) if any(map(len, sets)) else ())
+                made = iter(_entries([s for s in sets if len(s)], count, minima).view(np.int64) if any(map(len, sets)) else ())
                 entries += [next(made) if len(s) else None for s in sets]
             yield pa.RecordBatch.from_arrays(
                 [batch["id"], pa.array(sizes, pa.int64()), pa.array(digests, pa.int64()), pa.array(entries, pa.list_(pa.int64()))],
@@ -74,6 +88,8 @@ def signatures(documents: DataFrame, id_column: str, text_column: str, shingle_w
 
 
 def _compare(shingle_words: int, percent: int):
+    count, _ = table_sizes(percent)
+
     def groups(table: pa.Table) -> np.ndarray:
         sets = [s for block in shingle_sets(table["text"].combine_chunks(), shingle_words) for s in block]
         sizes = np.array([len(s) for s in sets])
@@ -81,7 +97,7 @@ def _compare(shingle_words: int, percent: int):
 
         def partners(i: int) -> np.ndarray:
             met = entries[:i] == entries[i]
-            near = met[:, :ENTRIES].any(axis=1) & met[:, ENTRIES:].any(axis=1)
+            near = met[:, :count].any(axis=1) & met[:, count:].any(axis=1)
             near &= 100 * np.minimum(sizes[:i], sizes[i]) >= percent * np.maximum(sizes[:i], sizes[i])
             return np.flatnonzero(near)
 
@@ -108,13 +124,14 @@ def near_duplicate_groups(
     without words has an empty set and is linked with nothing. Rows that repeat an id are one document and
     stay or go together; a row without an id is linked with nothing and kept. Other columns are ignored.
     """
-    signed = materialize(signatures(documents, id_column, text_column, shingle_words), "signatures")
+    signed = materialize(signatures(documents, id_column, text_column, shingle_words, percent), "signatures")
+    count, _ = table_sizes(percent)
     usable = signed.where("id is not null and n_shingles > 0")
     equal = usable.groupBy("digest", "n_shingles").agg(F.min("id").alias("id"), F.any_value("entries").alias("entries"))
     equal = materialize(equal, "sets")
     pairs = F.expr(
-        f"flatten(transform(slice(entries, 1, {ENTRIES}), (a, i) -> "
-        f"transform(slice(entries, {ENTRIES + 1}, {ENTRIES}), (b, j) -> xxhash64(a, b, i, j))))"
+        f"flatten(transform(slice(entries, 1, {count}), (a, i) -> "
+        f"transform(slice(entries, {count + 1}, {count}), (b, j) -> xxhash64(a, b, i, j))))"
     )
     close = groups_by_key(equal.select("id", pairs.alias("keys")))
     close = materialize(close.join(equal.select("id", "entries"), "id"), "candidates")

@@ -81,6 +81,20 @@ def test_near_duplicates_equal_brute_force(documents, texts):
     assert {r.id: (r.n_shingles, r.component_id, r.kept) for r in rows} == {i: (len(s), group[i], group[i] == i) for i, s in sets.items()}
 
 
+@pytest.mark.parametrize("percent", [30, 50, 80, 85, 100])
+def test_pairs_at_the_threshold_rarely_miss_every_table(percent):
+    entries, minima = near_duplicates.table_sizes(percent)
+    assert 1 - (1 - (1 - (percent / 100) ** minima) ** entries) ** 2 <= 0.001
+    pick = np.random.default_rng(4)
+    missed = 0
+    for _ in range(200):
+        items = pick.integers(0, 1 << 63, 200, dtype=np.uint64)
+        alone = 100 - percent
+        a, b = near_duplicates._entries([items[alone:], items[: 200 - alone]], entries, minima)
+        missed += not ((a == b)[:entries].any() and (a == b)[entries:].any())
+    assert missed <= 2
+
+
 def test_tables_without_rows(documents):
     none = documents.where("false")
     assert near_duplicates.near_duplicate_groups(none).count() == 0
