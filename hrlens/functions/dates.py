@@ -69,12 +69,12 @@ def parse_day_month_year(text: Column) -> Column:
     parsed = F.try_to_date(text, "d-MMM-yy")
     in_this_century = F.year(parsed) < F.lit(2000 + TWO_DIGIT_YEAR_PIVOT)
     pivoted = F.when(in_this_century, parsed).otherwise(F.add_months(parsed, -1200))
-    return F.when(text.rlike(r"^\d{1,2}-[A-Za-z]{3}-\d{2}$"), pivoted)
+    return F.when(text.rlike(r"^\d{1,2}-[A-Za-z]{3}-\d{2}\z"), pivoted)
 
 
 def parse_iso_date(text: Column) -> Column:
     """Reads a four-digit-year ISO date 'YYYY-MM-DD'; anything else gives NULL."""
-    return F.when(text.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(text, "yyyy-MM-dd"))
+    return F.when(text.rlike(r"^\d{4}-\d{2}-\d{2}\z"), F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def parse_lenient_date(text: Column) -> Column:

@@ -22,8 +22,8 @@ WHITE_SPACE = (
 )
 
 # A plain decimal number: optional sign, digits with an optional fraction (or a
-# bare fraction such as .4) and an optional exponent.
-NUMBER_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+# bare fraction such as .4) and an optional exponent. Nothing may follow, not even a line feed.
+NUMBER_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
 
 
 def full_name(first: Column, last: Column) -> Column:

@@ -58,13 +58,9 @@ def department_salary_analysis(tables: HrTables) -> DataFrame:
     )
 
 
-def location_headcount(tables: HrTables) -> DataFrame:
-    """Headcount and mean salary per region, country, city and department name.
-
-    A department takes part only when its location, that location's country and
-    the country's region all exist; departments without staff give 0 and 0.
-    """
-    places = (
+def department_places(tables: HrTables) -> DataFrame:
+    """Region, country, city and name of every department whose location, country and region all exist."""
+    return (
         tables.regions.select("region_id", F.col("region_name").alias("region"))
         .join(tables.countries.select("country_id", F.col("country_name").alias("country"), "region_id"), "region_id")
         .join(tables.locations.select("location_id", "city", "country_id"), "country_id")
@@ -73,8 +69,16 @@ def location_headcount(tables: HrTables) -> DataFrame:
             "location_id",
         )
     )
+
+
+def location_headcount(tables: HrTables) -> DataFrame:
+    """Headcount and mean salary per region, country, city and department name.
+
+    A department takes part only when its location, that location's country and
+    the country's region all exist; departments without staff give 0 and 0.
+    """
     per_id = tables.employees.groupBy("department_id").agg(*_salary_parts())
-    staffed = places.join(per_id, "department_id", "left")
+    staffed = department_places(tables).join(per_id, "department_id", "left")
     grouped = staffed.groupBy("region", "country", "city", "department").agg(
         F.sum(F.coalesce("n", F.lit(0))).alias("employee_count"),
         F.sum("sum_cents").alias("sum_cents"),
@@ -247,14 +251,15 @@ def top_bottom_jobs(tables: HrTables, k: int = 5) -> DataFrame:
     return halves[0].unionByName(halves[1]).orderBy("_half", "_key").select("job_title", "avg_salary")
 
 
-def job_turnover_analysis(tables: HrTables) -> DataFrame:
+def job_turnover_analysis(tables: HrTables, current: DataFrame | None = None) -> DataFrame:
     """Per job title: distinct current holders, distinct past holders and their share.
 
     "Turnover" counts people who held the title in job history (whether or not
     they still work here), not leavers; one person can count on both sides.
     Counting distinct (title, employee) pairs first spreads a large title over
     many tasks; summing per-id counts instead would double count titles shared by
-    several job ids. Ids absent from jobs count nowhere.
+    several job ids. Ids absent from jobs count nowhere. A caller that has the number of
+    ``current_employees`` per job_title already passes it as ``current``.
     """
     titles = tables.jobs.select("job_id", "job_title")
 
@@ -263,7 +268,7 @@ def job_turnover_analysis(tables: HrTables) -> DataFrame:
         distinct_pairs = pairs.select("job_title", "employee_id").distinct()
         return distinct_pairs.groupBy("job_title").agg(F.count(F.lit(1)).alias(alias))
 
-    current = holders(tables.employees, "current_employees")
+    current = current if current is not None else holders(tables.employees, "current_employees")
     past = holders(tables.job_history, "past_employees")
     every_title = titles.select("job_title").distinct()
     merged = every_title.join(current, "job_title", "left").join(past, "job_title", "left")

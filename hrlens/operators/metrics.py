@@ -13,8 +13,11 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hrlens.functions.dates import DEFAULT_AS_OF, as_date
+from hrlens.functions.dates import DEFAULT_AS_OF, as_date, tenure_years
 from hrlens.functions.numbers import money_label, one_decimal_text, text_or_na
+from hrlens.operators.aggregates import department_places, job_turnover_analysis
+from hrlens.session import materialize
+from hrlens.sources.tables import HrTables
 
 LOCATION_COLUMNS = ["city", "region", "location_name"]
 FALLBACK_LOCATION_COLUMNS = ["city", "region", "location"]
@@ -170,3 +173,44 @@ def kpi_summary(
         value(average_tenure).cast("double").alias("average_tenure"),
         value(top_location).cast("string").alias("top_location"),
     )
+
+
+def _staff_totals(employees: DataFrame, as_of: dt.date | str) -> DataFrame:
+    """Headcount, highest salary and service per department and job id: all that the metrics ask of the staff."""
+    days = F.datediff(as_date(as_of), F.col("hire_date"))
+    return employees.groupBy("department_id", "job_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.max("salary").alias("salary"),
+        F.sum(F.coalesce(tenure_years(F.col("hire_date"), as_of), F.lit(0))).alias("years"),
+        F.sum(days).alias("days"),
+        F.count("hire_date").alias("hired"),
+    )
+
+
+def summary_of_tables(tables: HrTables, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+    """``kpi_summary`` straight from the HR tables, reading the employees once.
+
+    Their totals per department and job are written to the shared folder. Every metric, and every fallback for
+    an empty report, is computed from those few rows.
+    """
+    totals = materialize(_staff_totals(tables.employees, as_of), "staff-totals")
+    names = tables.departments.select("department_id", F.col("department_name").alias("department"))
+    per_department = totals.groupBy("department_id").agg(F.sum("n").alias("n"))
+    headcount = F.sum(F.coalesce("n", F.lit(0))).alias("employee_count")
+    places = department_places(tables).join(per_department, "department_id", "left")
+    titled = totals.join(tables.jobs, "job_id")
+    holders = titled.groupBy("job_title").agg(F.sum("n").alias("current_employees"))
+    service = totals.join(names.select("department_id", F.lit(True).alias("known")), "department_id", "left").agg(
+        F.coalesce(
+            F.sum(F.when(F.col("known"), F.col("years"))) / F.sum(F.when(F.col("known"), F.col("n"))),
+            F.try_divide(F.sum("days"), F.sum("hired")) / F.lit(365.25),
+        ).alias("value")
+    )
+    return kpi_summary(
+        total_employees=totals.agg(F.sum("n").alias("value")),
+        max_salary=kpi_max_salary(titled.select(F.col("salary").alias("max_salary")), totals),
+        largest_department=kpi_largest_department(per_department.join(names, "department_id").groupBy("department").agg(headcount)),
+        highest_turnover_role=kpi_highest_turnover_role(job_turnover_analysis(tables, holders)),
+        average_tenure=service,
+        top_location=kpi_top_location(places.groupBy("region", "country", "city", "department").agg(headcount)),
+    )

@@ -1,4 +1,4 @@
-"""Reports on what people earned when they were hired and since.
+"""Reports on what people earned when they were hired, in each job and month, and since.
 
 Pay history has one record per change of pay, with later corrections. A person's
 hire record is that with the earliest start date; of several with that date, the
@@ -7,9 +7,12 @@ one entered last.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hrlens.functions.dates import DEFAULT_AS_OF, as_date
 from hrlens.functions.numbers import cents, mean_money, percent_change
 from hrlens.operators.charts import growth_range
 
@@ -68,3 +71,83 @@ def personal_salary_growth(pay_history: DataFrame, employees: DataFrame) -> Data
         percent_change(F.col("salary"), F.col("first_salary")).alias("growth_pct"),
     )
     return growth.withColumn("growth_range", growth_range(F.col("growth_pct")))
+
+
+def records_in_force(pay_history: DataFrame) -> DataFrame:
+    """One row per person and start date: department and salary of the record entered last.
+
+    A person then has at most one row a day, however many corrections there were; these are combined before the shuffle.
+    """
+    last = F.max_by(F.struct("department_id", "salary"), "record_id").alias("record")
+    return pay_history.groupBy("employee_id", "start_date").agg(last).select("employee_id", "start_date", "record.*")
+
+
+def salary_at_job_change(pay_history: DataFrame, job_history: DataFrame, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+    """Every past job with the salary on its first and last day, and the change in percent.
+
+    The salary on a day is that of the record with the latest start up to then; it is NULL without one, or if that record
+    has none. A job without an end date runs to ``as_of``. Each person's records travel once, as an array by date, so
+    a job looks its days up in place.
+    """
+    records = records_in_force(pay_history).groupBy("employee_id")
+    records = records.agg(F.collect_list(F.struct("start_date", "salary")).alias("records"))
+
+    def salary_on(day: Column) -> Column:
+        return F.array_max(F.filter("records", lambda record: record["start_date"] <= day))["salary"]
+
+    jobs = job_history.join(records, "employee_id", "left").select(
+        "employee_id",
+        "job_id",
+        "start_date",
+        "end_date",
+        salary_on(F.col("start_date")).alias("salary_at_start"),
+        salary_on(F.coalesce("end_date", as_date(as_of))).alias("salary_at_end"),
+    )
+    return jobs.withColumn("growth_pct", percent_change(F.col("salary_at_end"), F.col("salary_at_start")))
+
+
+def last_days(employees: DataFrame, job_history: DataFrame) -> DataFrame:
+    """(employee_id, last_day) of everyone who is or was employed; NULL for those who still are.
+
+    People who are not in ``employees`` left at the end of their last job in ``job_history``; without one they are unknown.
+    """
+    current = employees.select("employee_id", F.lit(None).cast("date").alias("last_day")).distinct()
+    past = job_history.groupBy("employee_id").agg(F.max("end_date").alias("last_day")).where("last_day is not null")
+    return current.union(past.join(current, "employee_id", "left_anti"))
+
+
+def monthly_payroll(
+    pay_history: DataFrame, employees: DataFrame, job_history: DataFrame, as_of: dt.date | str = DEFAULT_AS_OF
+) -> DataFrame:
+    """Headcount, salary total and missing salaries per department for each month before ``as_of``.
+
+    A person counts in the department, and with the salary, of the record that holds on the last day of the month, if
+    they are employed that day. Each record only adds a row for the month it begins to count and one for the month it no longer
+    does. These are summed per department and month; running totals over those few rows fill the months between.
+    """
+    person = Window.partitionBy("employee_id").orderBy("start_date")
+    records = records_in_force(pay_history).withColumn("next", F.lead("start_date").over(person))
+    records = records.join(last_days(employees, job_history), "employee_id")
+    until = F.least(F.date_sub("next", 1), "last_day", F.date_sub(as_date(as_of), 1))
+    # The month after the last one whose last day is covered.
+    ended = F.trunc(F.date_add(until, 1), "month")
+    counted = records.select("department_id", "salary", F.trunc("start_date", "month").alias("first"), ended.alias("ended")).where("first < ended")
+
+    def change(month: str, sign: int) -> Column:
+        salary = (F.coalesce("salary", F.lit(0)) * sign).cast("decimal(22,2)")
+        missing = F.when(F.col("salary").isNull(), sign).otherwise(0)
+        return F.struct(F.col(month).alias("month"), F.lit(sign).alias("people"), salary.alias("pay"), missing.alias("missing"))
+
+    changes = counted.select("department_id", F.inline(F.array(change("first", 1), change("ended", -1))))
+    changes = changes.groupBy("department_id", "month").agg(*[F.sum(c).alias(c) for c in ("people", "pay", "missing")])
+    department = Window.partitionBy("department_id").orderBy("month")
+    totals = changes.select(
+        "department_id",
+        "month",
+        F.coalesce(F.lead("month").over(department), F.add_months("month", 1)).alias("next"),
+        F.sum("people").over(department).alias("headcount"),
+        F.sum("pay").over(department).cast("decimal(22,2)").alias("payroll"),
+        F.sum("missing").over(department).alias("missing_salaries"),
+    )
+    months = F.explode(F.expr("sequence(month, add_months(next, -1), interval 1 month)")).alias("month")
+    return totals.where("headcount > 0").select("department_id", months, "headcount", "payroll", "missing_salaries")

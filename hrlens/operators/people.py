@@ -44,6 +44,11 @@ def people_set_aside(lines: DataFrame) -> DataFrame:
     return newest_lines(lines).withColumn("reason", _set_aside_reason()).where("reason is not null")
 
 
+def countable_people(lines: DataFrame) -> DataFrame:
+    """The newest line of everyone with a hire date and no exit before it."""
+    return newest_lines(lines).where(_set_aside_reason().isNull())
+
+
 def workforce_movements(lines: DataFrame) -> DataFrame:
     """Headcount, joiners, leavers and attrition per department and year, without gaps.
 
@@ -51,7 +56,7 @@ def workforce_movements(lines: DataFrame) -> DataFrame:
     movement in the company. People are first counted per department and year; the
     running headcount is taken over those few rows.
     """
-    people = newest_lines(lines).where(_set_aside_reason().isNull())
+    people = countable_people(lines)
     moves = F.array(
         F.struct(F.year("hire_date").alias("year"), F.lit(1).alias("joined"), F.lit(0).alias("left")),
         F.struct(F.year("exit_date").alias("year"), F.lit(0).alias("joined"), F.lit(1).alias("left")),

@@ -1,7 +1,8 @@
 """Runnable jobs: each reads its input tables from a folder and returns its result.
 
 Every function takes ``(spark, folder)``, where ``folder`` holds the Parquet
-tables (``<folder>/<table>.parquet``), and returns a lazy DataFrame. The
+tables (``<folder>/<table>.parquet``), and returns a DataFrame. Some jobs write
+intermediate tables to the shared folder when they are called. The
 operators they call take DataFrames, so the same logic runs on any source.
 """
 
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hrlens.operators import (
     aggregates,
+    audit,
     charts,
     cleaning,
     lookups,
@@ -19,7 +21,10 @@ from hrlens.operators import (
     people,
     rankings,
     reporting_lines,
+    retention,
+    same_people,
     sequences,
+    staff_versions,
 )
 from hrlens.plans import dashboard, publish
 from hrlens.reference_sql import reference_sql
@@ -217,7 +222,7 @@ def kpi_top_location(spark: SparkSession, folder: str) -> DataFrame:
 
 def kpi_summary(spark: SparkSession, folder: str) -> DataFrame:
     """All six headline metrics of the tables in one row."""
-    return metrics.kpi_summary(**_kpi_frames(read_hr_tables(spark, folder)))
+    return metrics.summary_of_tables(read_hr_tables(spark, folder))
 
 
 def _extract(spark: SparkSession, folder: str) -> DataFrame:
@@ -408,3 +413,34 @@ def staff_master_stream(spark: SparkSession, folder: str) -> DataFrame:
         spark, folder, f"{out}/master", f"{out}/checkpoint", file_pattern="staff_extract*.parquet"
     ).awaitTermination()
     return staff_master.staff_master(spark, f"{out}/master")
+
+
+def salary_at_job_change(spark: SparkSession, folder: str) -> DataFrame:
+    """What each past job paid on the day it began and on the day it ended."""
+    return pay.salary_at_job_change(read_pay_history(spark, folder), read_hr_tables(spark, folder).job_history)
+
+
+def monthly_payroll(spark: SparkSession, folder: str) -> DataFrame:
+    """Headcount and salary cost of every department for each month since the first hire."""
+    tables = read_hr_tables(spark, folder)
+    return pay.monthly_payroll(read_pay_history(spark, folder), tables.employees, tables.job_history)
+
+
+def staff_record_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of every person's record over the dumps, with the files between which it was valid."""
+    return staff_versions.staff_record_versions(ingest_staff_extract(spark, folder))
+
+
+def retention_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated share of hires who are still employed after each year of service, per job."""
+    return retention.retention_curve(ingest_staff_extract(spark, folder))
+
+
+def matching_people(spark: SparkSession, folder: str) -> DataFrame:
+    """One common person id for all employee ids that a person has had."""
+    return same_people.matching_people(ingest_staff_extract(spark, folder))
+
+
+def audit_hr_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of rows with links to nothing, and of repeated, reversed or overlapping job history."""
+    return audit.audit_hr_tables(read_hr_tables(spark, folder))

@@ -28,6 +28,12 @@ JOBS = [
     "reconcile_staff_extract",
     "listing_top_places",
     "staff_master_stream",
+    "salary_at_job_change",
+    "monthly_payroll",
+    "staff_record_versions",
+    "retention_curve",
+    "matching_people",
+    "audit_hr_tables",
 ]
 
 
