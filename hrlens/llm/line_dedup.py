@@ -3,7 +3,7 @@
 Two lines within k edits have one of k + 1 segments in common, shifted by no more than the edits
 allow. Each line gives keys for its own segments and for the shifted substrings at which a line of its length, or
 up to k bytes shorter, would have them. Lines that share a key are compared by edit distance.
-Every line with a word is compared; a short one is taken out only where enough documents share it.
+Every line with a word is compared, and one rule holds for lines of all lengths.
 """
 
 from __future__ import annotations
@@ -31,10 +31,8 @@ from hrlens.session import materialize
 EDITS = 2
 #: One edit is allowed for so many bytes of the shorter line: in a few words, a changed letter makes another text.
 EDIT_BYTES = 16
-#: Lines with fewer words may be headings, list items or short sentences, which two authors can write independently.
-SHORT_WORDS = 20
-#: Such a line counts as repeated when at least so many documents have it.
-SHARED = 3
+#: A line that at least so many documents have stays in one of them only.
+SHARED = 2
 
 
 def _shifts(edits: int) -> list[tuple[int, int, int]]:
@@ -73,7 +71,7 @@ def segment_keys(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
 
 
 def _lines(texts: pa.Array) -> Iterator[tuple[np.ndarray, ...]]:
-    """Blocks of (row, line number, words, start, end, sums, bytes) of the lines with a word, outer white space cut off."""
+    """Blocks of (row, line number, start, end, sums, bytes) of the lines with a word, outer white space cut off."""
     data, bounds = text_bytes(texts)
     for first, last in blocks(bounds):
         part, rows = data[bounds[first] : bounds[last]], bounds[first : last + 1] - bounds[first]
@@ -81,11 +79,10 @@ def _lines(texts: pa.Array) -> Iterator[tuple[np.ndarray, ...]]:
         cuts = np.unique(np.concatenate([rows[:-1][np.diff(rows) > 0], feeds + 1]))
         cuts = cuts[cuts < len(part)]
         starts, ends, words = word_spans(part, np.append(cuts, len(part)))
-        counts = np.diff(words)
-        full = np.flatnonzero(counts)
+        full = np.flatnonzero(np.diff(words))
         row = np.searchsorted(rows, cuts[full], side="right") - 1
         number = np.searchsorted(feeds, cuts[full]) - np.searchsorted(feeds, rows[row])
-        yield first + row, number, counts[full], starts[words[full]], ends[words[full + 1] - 1], prefix_hashes(part), part
+        yield first + row, number, starts[words[full]], ends[words[full + 1] - 1], prefix_hashes(part), part
 
 
 def within_edits(a: bytes, b: bytes, edits: int = EDITS) -> bool:
@@ -120,7 +117,8 @@ def within_edits(a: bytes, b: bytes, edits: int = EDITS) -> bool:
 def _compare(table: pa.Table) -> np.ndarray:
     lines = [line.lower() for line in table["line"].to_pylist()]
     sizes = np.array([len(line) for line in lines])
-    keys = np.array(table["keys"].to_pylist(), dtype=np.int64)
+    ends = np.cumsum(sizes)
+    keys = segment_keys(prefix_hashes(np.frombuffer(b"".join(lines), dtype=np.uint8)), ends - sizes, ends)
     # An edit changes at most two of the counts of a line's bytes, by one each.
     bags = np.stack([np.bincount(np.frombuffer(line, dtype=np.uint8) & 63, minlength=64) for line in lines])
 
@@ -134,54 +132,63 @@ def _compare(table: pa.Table) -> np.ndarray:
 
 
 def repeated_lines(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", shared: int = SHARED) -> DataFrame:
-    """(id, lines): the numbers, from 0, of the lines of each document that repeat an earlier line.
+    """(id, text_hash, lines): the numbers, from 0, of the lines to take out of each document.
 
     Lines are cut at line feeds and compared without case (A-Z) and outer white space. Two are the same within one edit
-    for each ``EDIT_BYTES`` bytes, up to ``EDITS``. Of all lines that such links connect, the first stays:
-    that of the smallest id, then of the smallest number. Those with fewer than ``SHORT_WORDS`` words all stay
-    unless ``shared`` documents have them. Rows that repeat an id are one document. Rows without an
-    id are left alone; documents without repeated lines are not in the result.
+    for each ``EDIT_BYTES`` bytes of the shorter one, up to ``EDITS``, and so are all lines that such links connect. Within a
+    document the first of them stays. If ``shared`` documents or more have them, only that of the smallest id stays. Rows that
+    repeat both id and text are one document. Rows without an id are left alone; documents that lose no line
+    are not in the result.
     """
-    rows = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")).where("id is not null")
+    text = F.col(text_column)
+    rows = documents.select(F.col(id_column).cast("long").alias("id"), F.xxhash64(text).alias("text_hash"), text.alias("text"))
+    rows = rows.where("id is not null")
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, number, words, starts, ends, sums, _ in _lines(batch["text"]):
-                keys = segment_keys(sums, starts, ends).view(np.int64)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        batch["id"].take(pa.array(row)),
-                        pa.array(number, pa.int32()),
-                        pa.array(words < SHORT_WORDS),
-                        pa.array(span_hashes(sums, starts, ends).view(np.int64)),
-                        pa.FixedSizeListArray.from_arrays(pa.array(keys.ravel()), len(SHIFTS)).cast(pa.list_(pa.int64())),
-                    ],
-                    ["doc", "number", "short", "id", "keys"],
-                )
-
-    found = materialize(rows.mapInArrow(find, "doc long, number int, short boolean, id long, keys array<long>"), "lines")
-    lines = materialize(found.groupBy("id").agg(F.any_value("keys").alias("keys")), "distinct-lines")
-    close = materialize(groups_by_key(lines.select("id", F.array_distinct("keys").alias("keys"))).join(lines, "id"), "candidates")
+            for row, number, starts, ends, sums, _ in _lines(batch["text"]):
+                places = [batch[name].take(pa.array(row)) for name in ("id", "text_hash")]
+                lines = pa.array(span_hashes(sums, starts, ends).view(np.int64))
+                yield pa.RecordBatch.from_arrays([*places, pa.array(number, pa.int32()), lines], ["doc", "text_hash", "number", "id"])
+
+    def list_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Keys of the lines that are long enough for an edit; others can only equal lines with the same hash."""
+        for batch in batches:
+            for _, _, starts, ends, sums, _ in _lines(batch["text"]):
+                long = ends - starts >= EDIT_BYTES
+                ids, first = np.unique(span_hashes(sums, starts[long], ends[long]), return_index=True)
+                keys = segment_keys(sums, starts[long][first], ends[long][first]).view(np.int64)
+                keys = pa.FixedSizeListArray.from_arrays(pa.array(keys.ravel()), len(SHIFTS)).cast(pa.list_(pa.int64()))
+                yield pa.RecordBatch.from_arrays([pa.array(ids.view(np.int64)), keys], ["id", "keys"])
+
+    found = materialize(rows.mapInArrow(find, "doc long, text_hash long, number int, id long"), "lines")
+    keys = rows.select("text").mapInArrow(list_keys, "id long, keys array<long>")
+    close = materialize(groups_by_key(keys.select("id", F.array_distinct("keys").alias("keys"))), "candidates")
     held = membership_filter(close)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, _, _, starts, ends, sums, data in _lines(batch["text"]):
+            for _, _, starts, ends, sums, data in _lines(batch["text"]):
                 ids = pa.array(span_hashes(sums, starts, ends).view(np.int64))
                 near = np.flatnonzero(may_be_among(held, ids))
                 texts = [data[starts[i] : ends[i]].tobytes() for i in near]
                 yield pa.RecordBatch.from_arrays([ids.take(pa.array(near)), pa.array(texts, pa.binary())], ["id", "line"])
 
     texts = rows.select("text").mapInArrow(read, "id long, line binary").groupBy("id").agg(F.first("line").alias("line"))
-    links = verified_links(close.join(texts, "id").select("component", "id", "line", "keys"), "line", _compare)
-    groups = connected_components(links)
-    placed = found.select("doc", "number", "short", "id").join(groups, "id", "left")
-    placed = placed.select("doc", "number", "short", F.coalesce("component", "id").alias("line"))
-    inside = placed.groupBy("line", "doc").agg(F.min("number").alias("number"), F.count("*").alias("n"))
-    first = inside.groupBy("line").agg(F.min(F.struct("doc", "number")).alias("first"), F.sum("n").alias("n"), F.count("*").alias("documents"))
-    again = placed.join(first.where("n > 1"), "line").where(F.struct("doc", "number") > F.col("first"))
-    again = again.where(~F.col("short") | (F.col("documents") >= shared))
-    return again.groupBy(F.col("doc").alias("id")).agg(F.array_sort(F.collect_set("number")).alias("lines"))
+    links = verified_links(close.join(texts, "id").select("component", "id", "line"), "line", _compare)
+    groups = materialize(connected_components(links), "same-lines")
+    placed = found.join(groups, "id", "left").select("doc", "text_hash", "number", F.coalesce("component", "id").alias("line"))
+    document = F.struct("doc", "text_hash")
+    inside = placed.groupBy("line", "doc", "text_hash").agg(F.min("number").alias("number"), F.count("*").alias("n"))
+    first = inside.groupBy("line").agg(F.min(document).alias("first"), F.sum("n").alias("n"), F.count("*").alias("documents"))
+    # Written first, so that the many places of a common line can be split over tasks when they are joined to it.
+    first = materialize(first.where("n > 1"), "repeated-lines")
+    again = placed.join(first, "line").groupBy("doc", "text_hash", "line").agg(
+        F.collect_set("number").alias("numbers"), F.any_value((F.col("documents") >= shared) & (document > F.col("first"))).alias("all")
+    )
+    taken = F.when(F.col("all"), F.col("numbers")).otherwise(F.array_remove("numbers", F.array_min("numbers")))
+    lines = again.select(F.col("doc").alias("id"), "text_hash", F.explode(taken).alias("number")).groupBy("id", "text_hash")
+    return lines.agg(F.array_sort(F.collect_list("number")).alias("lines"))
 
 
 def without_repeated_lines(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", shared: int = SHARED) -> DataFrame:
@@ -189,12 +196,15 @@ def without_repeated_lines(documents: DataFrame, id_column: str = "doc_id", text
 
     Every row stays, also one that has no line left. A column named ``n_removed`` is replaced.
     """
-    again = repeated_lines(documents, id_column, text_column, shared).select(F.col("id").alias("_id"), F.col("lines").alias("_lines"))
-    joined = documents.drop("n_removed").join(again, F.col(id_column).cast("long") == F.col("_id"), "left")
-    kept = F.filter(F.split(text_column, "\n"), lambda line, i: ~F.array_contains("_lines", i))
-    text = F.when(F.col("_id").isNull(), F.col(text_column)).otherwise(F.array_join(kept, "\n"))
-    joined = joined.withColumn(text_column, text).withColumn("n_removed", F.coalesce(F.size("_lines"), F.lit(0)))
-    return joined.drop("_id", "_lines")
+    documents = documents.drop("n_removed")
+    columns = [f"{'_' * max(map(len, documents.columns))}_{name}" for name in ("id", "text_hash", "lines")]
+    again = repeated_lines(documents, id_column, text_column, shared).toDF(*columns)
+    id_, text_hash, lines = map(F.col, columns)
+    same = (F.col(id_column).cast("long") == id_) & (F.xxhash64(text_column) == text_hash)
+    kept = F.filter(F.split(text_column, "\n"), lambda line, i: ~F.array_contains(lines, i))
+    text = F.when(id_.isNull(), F.col(text_column)).otherwise(F.array_join(kept, "\n"))
+    joined = documents.join(again, same, "left").withColumn(text_column, text)
+    return joined.withColumn("n_removed", F.coalesce(F.size(lines), F.lit(0))).drop(*columns)
 
 
 def document_lines(spark: SparkSession, folder: str) -> DataFrame:

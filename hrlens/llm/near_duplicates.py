@@ -32,6 +32,8 @@ from hrlens.session import materialize
 MISS = 0.001
 #: Entries of each collection up to which an entry has more than one minimum, and the most minima in one.
 FEW_ENTRIES, MOST_MINIMA = 12, 3
+#: Keys that one task counts.
+TASK_KEYS = 1_000_000
 
 
 def table_sizes(percent: int) -> tuple[int, int]:
@@ -133,7 +135,9 @@ def near_duplicate_groups(
         f"flatten(transform(slice(entries, 1, {count}), (a, i) -> "
         f"transform(slice(entries, {count + 1}, {count}), (b, j) -> xxhash64(a, b, i, j))))"
     )
-    close = groups_by_key(equal.select("id", pairs.alias("keys")))
+    # A few bytes of entries become many keys, so the sets are spread over more tasks first.
+    spread = equal.select("id", "entries").repartition(equal.count() * count**2 // TASK_KEYS + 1)
+    close = groups_by_key(spread.select("id", pairs.alias("keys")))
     close = materialize(close.join(equal.select("id", "entries"), "id"), "candidates")
     held = membership_filter(close)
     in_groups = F.pandas_udf(lambda ids: pd.Series(may_be_among(held, pa.array(ids))), "boolean")

@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from hrlens.llm.word_hashes import mix
 from hrlens.session import materialize
 
-#: Bits of the filter that keeps rows without a partner out of a join. It has this size whatever the input; a
+#: Bits per id of the filter that keeps rows without a partner out of a join, and of the whole filter at most (32 MB). A
 #: fuller filter only lets more rows pass.
-FILTER_BITS = 1 << 25
+ID_BITS, FILTER_BITS = 16, 1 << 28
 
 #: Texts that one task compares with each other hold about this many characters.
 GROUP_CHARS = 4_000_000
@@ -90,29 +90,30 @@ def connected_components(links: DataFrame) -> DataFrame:
     return roots.join(smallest, "root").select("id", "component")
 
 
-def _places(ids: pa.Array) -> np.ndarray:
-    return mix(ids.to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)) % np.uint64(FILTER_BITS)
+def _places(ids: pa.Array, bits: int) -> np.ndarray:
+    return mix(ids.to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)) % np.uint64(bits)
 
 
 def membership_filter(ids: DataFrame) -> np.ndarray:
     """Bits by which ``may_be_among`` tells ids that are surely not in the column ``id`` of ``ids``."""
+    size = min(max(64, 1 << (ID_BITS * ids.count()).bit_length()), FILTER_BITS)
 
     def set_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            places = np.unique(_places(batch["id"]))
+            places = np.unique(_places(batch["id"], size))
             bits = (np.uint64(1) << (places % np.uint64(64))).view(np.int64)
             yield pa.RecordBatch.from_arrays([pa.array((places // np.uint64(64)).view(np.int64)), pa.array(bits)], ["word", "bits"])
 
     words = ids.where("id is not null").select("id").mapInArrow(set_bits, "word long, bits long")
     words = words.groupBy("word").agg(F.bit_or("bits").alias("bits")).toArrow()
-    held = np.zeros(FILTER_BITS // 64, dtype=np.int64)
+    held = np.zeros(size // 64, dtype=np.int64)
     held[words["word"].to_numpy()] = words["bits"].to_numpy()
     return held.view(np.uint64)
 
 
 def may_be_among(held: np.ndarray, ids: pa.Array) -> np.ndarray:
     """False for ids that the filter was not made from; true for all others and a few more."""
-    places = _places(ids)
+    places = _places(ids, 64 * len(held))
     return (held[places // np.uint64(64)] >> (places % np.uint64(64)) & np.uint64(1)).astype(bool)
 
 
@@ -120,11 +121,22 @@ def groups_by_key(items: DataFrame) -> DataFrame:
     """(id, component) of ids that share a key, directly or through others.
 
     ``items`` has (id, keys) with ``keys`` an array. Each key links its ids to the smallest
-    of them, so a key with m ids gives m - 1 links and not all pairs.
+    of them, so a key with m ids gives m - 1 links and not all pairs. Most keys have one id only; a filter keeps
+    these from being shuffled again for the links.
     """
-    rows = items.select("id", F.explode("keys").alias("key"))
-    first = rows.groupBy("key").agg(F.min("id").alias("b"), F.max("id").alias("last")).where("b < last")
-    links = rows.join(first.select("key", "b"), "key").where("id <> b")
+    ends = items.select("id", F.explode("keys").alias("key")).groupBy("key").agg(F.min("id").alias("b"), F.max("id").alias("last"))
+    shared = materialize(ends.where("b < last").select("key", "b"), "shared-keys")
+    held = membership_filter(shared.select(F.col("key").alias("id")))
+
+    def shared_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = batch["keys"].flatten()
+            near = np.flatnonzero(may_be_among(held, keys))
+            owners = np.repeat(np.arange(len(batch)), batch["keys"].value_lengths().fill_null(0).to_numpy())[near]
+            yield pa.RecordBatch.from_arrays([batch["id"].take(pa.array(owners)), keys.take(pa.array(near))], ["id", "key"])
+
+    rows = items.select("id", "keys").mapInArrow(shared_keys, "id long, key long")
+    links = rows.join(shared, "key").where("id <> b")
     return connected_components(links.select(F.col("id").alias("a"), "b"))
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 import os
 import random
@@ -108,32 +109,86 @@ def test_lines_within_two_edits_go(spark):
     rows = [(1, f"{line}\nshort"), (2, f"head\n  {line.replace('word7 ', 'wrd7 ')}x\nshort"), (3, line.replace("word7 ", "other ")), (4, None), (None, line)]
     frame = spark.createDataFrame(rows, "doc_id long, text string")
     kept = {r.doc_id: (r.text, r.n_removed) for r in line_dedup.without_repeated_lines(frame).collect()}
-    assert kept[1] == (rows[0][1], 0) and kept[2] == ("head\nshort", 1) and kept[3][1] == 0
+    assert kept[1] == (rows[0][1], 0) and kept[2] == ("head", 2) and kept[3][1] == 0
     assert kept[4] == (None, 0) and kept[None] == (line, 0)
 
 
-def test_short_lines_go_where_enough_documents_share_them(spark):
+def test_a_line_stays_where_few_documents_share_it(spark):
     # Made-up site furniture, a heading that two documents share, and a refrain inside one document.
     notice = "Subscribe to our newsletter today"
     texts = [f"{notice}\nOverview\nhey\nhey", f"Overview\n{notice.upper()}\nown words", f"Menu\n{notice}!", "MENU\nrest", "Menu\nMen"]
     frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    kept = {r.doc_id: (r.text, r.n_removed) for r in line_dedup.without_repeated_lines(frame).collect()}
-    assert kept == {0: (texts[0], 0), 1: ("Overview\nown words", 1), 2: ("Menu", 1), 3: ("rest", 1), 4: ("Men", 1)}
+    kept = {r.doc_id: (r.text, r.n_removed) for r in line_dedup.without_repeated_lines(frame, shared=3).collect()}
+    assert kept == {0: (texts[0][:-4], 1), 1: ("Overview\nown words", 1), 2: ("Menu", 1), 3: ("rest", 1), 4: ("Men", 1)}
+
+
+@pytest.mark.parametrize("shared", [2, 4])
+def test_repeated_lines_equal_brute_force(spark, shared):
+    """Every pair of lines is compared. Made-up lines of all lengths, with edits, repeated ids and rows, and clashing columns."""
+    pick = random.Random(8)
+    base = ["".join(pick.choices("abcde fgh", k=size)).strip() or "x" for size in [1, 4, 9, 14, 15, 16, 17, 18, 30, 31, 32, 33, 34, 60, 61, 90] * 3]
+
+    def edited(line):
+        for _ in range(pick.choice([0, 0, 1, 1, 2, 3])):
+            at = pick.randrange(len(line) + 1)
+            line = line[:at] + pick.choice(["", "q", "É"]) + line[at + pick.randrange(2) :]
+        return pick.choice(["", " ", "\t"]) + pick.choice([line, line.upper()])
+
+    texts = ["\n".join(edited(pick.choice(base)) for _ in range(pick.randrange(1, 9))) for _ in range(90)] + [None, "", "\n\n", texts_of_one_line(base)]
+    rows = [(i // 2 if i < 8 else i, text, "clash", 5, 7) for i, text in enumerate(texts)]
+    rows += rows[20:23]
+    places = {}
+    for i, text, *_ in rows:
+        for number, line in enumerate((text or "").split("\n")):
+            if line.split():
+                places[i, text, number] = re.sub(b"[A-Z]", lambda m: m[0].lower(), line.strip().encode())
+    lines = sorted(set(places.values()))
+    group = dict(zip(lines, range(len(lines))))
+    for a, b in itertools.combinations(lines, 2):
+        edits = min(min(len(a), len(b)) // 16, 2)
+        if group[a] != group[b] and abs(len(a) - len(b)) <= edits and edit_distance(a, b) <= edits:
+            old, new = group[b], group[a]
+            group = {line: new if g == old else g for line, g in group.items()}
+    order = lambda text: spark_hash[text]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, _id string, lines int, n_removed int").repartition(4)
+    spark_hash = {r.text: r.h for r in frame.select("text", F.xxhash64("text").alias("h")).distinct().collect()}
+    members = {}
+    for (i, text, number), line in places.items():
+        members.setdefault(group[line], {}).setdefault((i, order(text), text), []).append(number)
+    gone = {(i, text): set() for i, text, *_ in rows}
+    for documents in members.values():
+        for document in documents:
+            numbers = set(documents[document])
+            everything = len(documents) >= shared and document[:2] != min(d[:2] for d in documents)
+            gone[document[0], document[2]] |= numbers if everything else numbers - {min(numbers)}
+    want = Counter()
+    for i, text, *rest in rows:
+        left = None if text is None else "\n".join(line for n, line in enumerate(text.split("\n")) if n not in gone[i, text])
+        want[i, left, "clash", 5, len(gone[i, text])] += 1
+    got = line_dedup.without_repeated_lines(frame, shared=shared)
+    assert got.columns == ["doc_id", "text", "_id", "lines", "n_removed"]
+    assert Counter(tuple(r) for r in got.collect()) == want
+    assert sum(map(len, gone.values())) > 100
+
+
+def texts_of_one_line(lines):
+    return " ".join(lines) * 200
+
+
+def edit_distance(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
 
 
 def test_edit_distance_within_band():
-    def distance(a, b):
-        row = list(range(len(b) + 1))
-        for i, x in enumerate(a, 1):
-            last, row[0] = row[0], i
-            for j, y in enumerate(b, 1):
-                last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
-        return row[-1]
-
     pick = random.Random(3)
     for _ in range(3000):
         a, b = (bytes(pick.choices(b"ab", k=pick.randrange(9))) for _ in range(2))
-        assert line_dedup.within_edits(a, b) == (distance(a, b) <= 2), (a, b)
+        assert line_dedup.within_edits(a, b) == (edit_distance(a, b) <= 2), (a, b)
 
 
 def test_language_model_base_scores_and_gain(documents, texts):
