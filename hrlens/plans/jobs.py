@@ -13,11 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from hrlens.operators import (
     aggregates,
     audit,
+    career_paths as careers,
     charts,
     cleaning,
     lookups,
     metrics,
     pay,
+    pay_levels,
     people,
     rankings,
     reporting_lines,
@@ -444,3 +446,14 @@ def matching_people(spark: SparkSession, folder: str) -> DataFrame:
 def audit_hr_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Counts of rows with links to nothing, and of repeated, reversed or overlapping job history."""
     return audit.audit_hr_tables(read_hr_tables(spark, folder))
+
+
+def career_paths(spark: SparkSession, folder: str) -> DataFrame:
+    """Sequences of job titles that at least one in ten thousand people with job history have gone through."""
+    tables = read_hr_tables(spark, folder)
+    return careers.career_paths(tables.job_history, tables.employees, tables.jobs)
+
+
+def pay_level_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Every salary beside the one expected for its job and department, and how much of pay these explain."""
+    return pay_levels.pay_level_model(read_hr_tables(spark, folder).employees)

@@ -4,18 +4,23 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
+from conftest import data_folder
 from edge_tables import d, edge_tables, m
 from pyspark.sql import functions as F
 
 from hrlens.functions.dates import parse_lenient_date
 from hrlens.functions.text import parse_number
 from hrlens.operators import audit, metrics, pay
+from hrlens.operators.career_paths import career_paths
 from hrlens.operators.linked_groups import linked_groups
+from hrlens.operators.pay_levels import pay_level_model
 from hrlens.operators.retention import retention_curve
 from hrlens.operators.same_people import matching_people
 from hrlens.operators.staff_versions import records_as_of, staff_record_versions
 from hrlens.schemas import BASE_TABLES, EXTRACT_FIELDS, PAY_HISTORY
+from hrlens.sources.tables import read_hr_tables
 
 PAY = [
     (1, 1, d("2020-01-31"), "ENG", 1, m("1000")),
@@ -165,3 +170,40 @@ def test_summary_falls_back_to_the_staff_when_reports_are_empty(spark):
     assert 9 < bare.average_tenure < 12
     nobody = metrics.summary_of_tables(edge_tables(spark, employees=[], jobs=[], departments=[])).first()
     assert set(nobody) == {None}
+
+
+def test_career_paths_need_later_days(spark):
+    history = [(1, "ENG", "2001-01-01"), (1, "MGR", "2002-01-01"), (2, "ENG", "2001-01-01"), (2, "MGR", "2001-01-01"), (3, "ENG", "2001-01-01"), (3, "ENG", "2003-01-01"), (40, "??", "2001-01-01")]
+    tables = edge_tables(spark, job_history=[(i, d(day), None, job) for i, job, day in history])
+    got = {tuple(r.path): (r.people, r.share) for r in career_paths(tables.job_history, tables.employees, tables.jobs, one_in=4).collect()}
+    # Persons 1, 2 and 3 are a manager, an engineer and an engineer now.
+    assert got == {("Engineer", "Manager"): (1, 0.25), ("Manager", "Engineer"): (1, 0.25)}
+    assert career_paths(tables.job_history, tables.employees, tables.jobs, one_in=2).collect() == []
+    assert career_paths(tables.job_history.limit(0), tables.employees, tables.jobs).collect() == []
+
+
+@pytest.mark.parametrize("doubled", [1, 2])
+def test_pay_levels_equal_a_regression_on_all_people(spark, doubled):
+    staff = read_hr_tables(spark, data_folder("sf0.001")).employees.withColumn("salary", (F.col("salary") * doubled).cast("decimal(12,2)"))
+    people = staff.where("salary > 0").select("employee_id", "job_id", "department_id", F.col("salary").cast("double")).collect()
+    value = np.log([r.salary for r in people])
+    sides = [np.array([[r[c] == name for name in sorted({p[c] for p in people}, key=str)] for r in people], dtype=float) for c in (1, 2)]
+
+    def fitted(*columns):
+        design = np.hstack(columns)
+        return design @ np.linalg.lstsq(design, value, rcond=None)[0]
+
+    shares = [1 - ((value - fit) ** 2).sum() / ((value - value.mean()) ** 2).sum() for fit in (fitted(sides[0]), fitted(sides[1]), fitted(*sides))]
+    got = {r.employee_id: r for r in pay_level_model(staff).collect()}
+    assert len(got) == len(people)
+    for r, fit in zip(people, fitted(*sides)):
+        mine = got[r.employee_id]
+        assert [mine.expected_salary, mine.pay_ratio] == pytest.approx([np.exp(fit), r.salary / np.exp(fit)], rel=1e-7)
+        assert [mine.job_share, mine.department_share, mine.joint_share] == pytest.approx(shares, abs=1e-9)
+
+
+def test_pay_levels_of_equal_salaries_and_nobody(spark):
+    staff = edge_tables(spark).employees
+    same = pay_level_model(staff.withColumn("salary", F.lit(500).cast("decimal(12,2)"))).collect()
+    assert len(same) == 12 and all(r.joint_share is None and r.pay_ratio == pytest.approx(1) for r in same)
+    assert pay_level_model(staff.where("salary < 0")).collect() == []

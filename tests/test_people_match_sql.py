@@ -34,6 +34,7 @@ JOBS = [
     "retention_curve",
     "matching_people",
     "audit_hr_tables",
+    "career_paths",
 ]
 
 
