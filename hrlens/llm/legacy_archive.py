@@ -2,7 +2,7 @@
 
 An ARC file begins with a version block that names the fields of its record lines; versions 1 and 2 differ in them. Each record is such a
 line and as many bytes as the line declares. WARC fields that ARC lacks are derived: the record id
-from file and offset, the date from the 14-digit time, the digest from the payload. Of equal
+from file and offset, the date from the digits of the time, the digest from the payload. Of equal
 payloads one is stored, and the other records refer to it.
 """
 
@@ -113,6 +113,17 @@ def _line(name: str, value: Column) -> Column:
     return F.when(value.isNotNull(), F.concat(F.lit(f"{name}: "), value, F.lit("\r\n"))).otherwise("")
 
 
+def _moment(time: Column) -> Column:
+    """The moment that an ARC date of 4 to 14 digits begins, as a WARC date.
+
+    A missing or impossible date becomes the start of 1970, as WARC has no record without a date.
+    """
+    digits = F.coalesce(time, F.lit(""))
+    whole = F.concat(digits, F.substr(F.lit("00000101000000"), F.length(digits) + 1))
+    found = F.when(digits.rlike(r"^\d{4}(\d\d){0,5}\z"), F.try_to_timestamp(whole, F.lit("yyyyMMddHHmmss")))
+    return F.coalesce(F.date_format(found, "yyyy-MM-dd'T'HH:mm:ss'Z'"), F.lit("1970-01-01T00:00:00Z"))
+
+
 def write_archives(records: DataFrame, folder: str, order: Column | None = None) -> None:
     """Writes ``records`` of ARC files as gzipped WARC files in a new ``folder``.
 
@@ -129,13 +140,12 @@ def write_archives(records: DataFrame, folder: str, order: Column | None = None)
     first = large.groupBy("digest").agg(F.min(F.struct("place", "record_id")).alias("first"), F.count("*").alias("n")).where("n > 1")
     joined = named.join(first.select("digest", F.col("first.record_id").alias("kept_id")), "digest", "left")
     again = F.col("kept_id").isNotNull() & (F.col("kept_id") != F.col("record_id"))
-    time = F.to_timestamp(F.col("time"), "yyyyMMddHHmmss")
     block = F.concat(F.coalesce("http_header", F.lit(b"")), F.when(again, F.lit(b"")).otherwise(F.col("payload")))
     head = F.concat(
         F.lit("WARC/1.1\r\n"),
         _line("WARC-Type", F.when(again, "revisit").when(F.col("http_header").isNull(), "resource").otherwise("response")),
         _line("WARC-Record-ID", F.col("record_id")),
-        _line("WARC-Date", F.date_format(time, "yyyy-MM-dd'T'HH:mm:ss'Z'")),
+        _line("WARC-Date", _moment(F.col("time"))),
         _line("WARC-Target-URI", F.col("uri")),
         _line("WARC-IP-Address", F.col("ip")),
         _line("WARC-Payload-Digest", F.concat(F.lit("sha256:"), "digest")),

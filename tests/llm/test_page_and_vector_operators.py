@@ -39,6 +39,17 @@ def test_both_arc_versions_become_warc(spark, tmp_path):
     assert found.uri == "http://a/x y" and found.date == "2024-01-02T03:04:05Z"
 
 
+def test_odd_dates_do_not_end_the_conversion(spark, tmp_path):
+    dates = {"20240102030405": "2024-01-02T03:04:05Z", "202401020304": "2024-01-02T03:04:00Z", "2024": "2024-01-01T00:00:00Z"}
+    dates |= {date: "1970-01-01T00:00:00Z" for date in ("20240231000000", "20241", "-", "2024010203040599")}
+    records = [record("http://a/", i, b"text").replace(b"20240102030405", date.encode()) for i, date in enumerate(dates)]
+    whole = archive(1, "URL IP-address Archive-date Content-type Archive-length", *records)
+    files = spark.createDataFrame([("one", whole)], "path string, content binary")
+    assert legacy_archive.convert_archives(files, str(tmp_path / "warc"), "X-Key").count() == len(dates)
+    found = legacy_archive.read_archives(spark, str(tmp_path / "warc")).collect()
+    assert sorted(r.date for r in found) == sorted(dates.values())
+
+
 def test_a_cut_archive_is_an_error():
     whole = archive(1, "URL IP-address Archive-date Content-type Archive-length", record("http://a/", 1, b"text"))
     with pytest.raises(ValueError, match="ends inside"):
