@@ -183,12 +183,11 @@ def repeated_lines(documents: DataFrame, id_column: str = "doc_id", text_column:
     first = inside.groupBy("line").agg(F.min(document).alias("first"), F.sum("n").alias("n"), F.count("*").alias("documents"))
     # Written first, so that the many places of a common line can be split over tasks when they are joined to it.
     first = materialize(first.where("n > 1"), "repeated-lines")
-    again = placed.join(first, "line").groupBy("doc", "text_hash", "line").agg(
-        F.collect_set("number").alias("numbers"), F.any_value((F.col("documents") >= shared) & (document > F.col("first"))).alias("all")
-    )
-    taken = F.when(F.col("all"), F.col("numbers")).otherwise(F.array_remove("numbers", F.array_min("numbers")))
-    lines = again.select(F.col("doc").alias("id"), "text_hash", F.explode(taken).alias("number")).groupBy("id", "text_hash")
-    return lines.agg(F.array_sort(F.collect_list("number")).alias("lines"))
+    everywhere = ((F.col("documents") >= shared) & (document > F.col("first"))).alias("everywhere")
+    again = placed.join(first, "line").select("doc", "text_hash", F.struct("line", "number", everywhere).alias("place"))
+    again = again.groupBy("doc", "text_hash").agg(F.array_sort(F.collect_set("place")).alias("places"))
+    taken = F.expr("filter(places, (place, i) -> place.everywhere or i > 0 and place.line = places[greatest(i - 1, 0)].line).number")
+    return again.select(F.col("doc").alias("id"), "text_hash", F.array_sort(taken).alias("lines")).where("size(lines) > 0")
 
 
 def without_repeated_lines(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", shared: int = SHARED) -> DataFrame:
