@@ -51,9 +51,9 @@ def pay_level_model(employees: DataFrame) -> DataFrame:
         def share(means: np.ndarray) -> float | None:
             return None if cells["low"].min() == cells["high"].max() else float((n * (means - mean) ** 2).sum() / variance)
 
-        alone = [share((np.bincount(side, total) / np.bincount(side, n))[side]) for side in (job, department)]
+        shares = [share((np.bincount(side, total) / np.bincount(side, n))[side]) for side in (job, department)] + [share(fitted)]
         keys = zip(cells["job_id"], cells["department_id"])
-        rows = [(j, None if d != d or d is None else int(d), float(np.exp(f)), *alone, share(fitted)) for (j, d), f in zip(keys, fitted)]
+        rows = [(j, None if d != d or d is None else int(d), float(np.exp(f)), *shares) for (j, d), f in zip(keys, fitted)]
     expected = employees.sparkSession.createDataFrame(rows, schema)
     same = F.col("job_id").eqNullSafe(F.col("job")) & F.col("department_id").eqNullSafe(F.col("department"))
     return paid.join(expected, same).select(
