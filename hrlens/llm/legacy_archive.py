@@ -3,7 +3,8 @@
 An ARC file begins with a version block that names the fields of its record lines; versions 1 and 2 differ in them. Each record is such a
 line and as many bytes as the line declares. WARC fields that ARC lacks are derived: the record id
 from file and offset, the date from the digits of the time, the digest from the payload. Of equal
-payloads one is stored, and the other records refer to it.
+payloads one is stored, and the other records refer to it. Each record is a gzip member of its own, so tools can
+seek to it in a file.
 """
 
 from __future__ import annotations
@@ -124,8 +125,23 @@ def _moment(time: Column) -> Column:
     return F.coalesce(F.date_format(found, "yyyy-MM-dd'T'HH:mm:ss'Z'"), F.lit("1970-01-01T00:00:00Z"))
 
 
+def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each record as a gzip member without its last byte, a zero that Spark's text writer adds as the line separator.
+
+    A member ends with the high byte of its size. That is not zero from 16 MB on, so an empty member follows there.
+    """
+    for batch in batches:
+        members = []
+        for record in batch["record"]:
+            member = gzip.compress(record.as_py(), compresslevel=6, mtime=0)
+            members.append((member if member[-1] == 0 else member + gzip.compress(b"", mtime=0))[:-1])
+        yield pa.RecordBatch.from_arrays([pa.array(members, pa.binary())], ["member"])
+
+
 def write_archives(records: DataFrame, folder: str, order: Column | None = None) -> None:
-    """Writes ``records`` of ARC files as gzipped WARC files in a new ``folder``.
+    """Writes ``records`` of ARC files as gzipped WARC files in a new ``folder``, one gzip member per record.
+
+    Spark names the files ``part-*.txt``; their content is that of ``.warc.gz`` files.
 
     Of records with equal payloads of at least ``SHARED_BYTES`` bytes, the first by ``order`` (by default file and offset) keeps it as a
     response. The others become revisits that name that record and keep only their HTTP header.
@@ -155,14 +171,15 @@ def write_archives(records: DataFrame, folder: str, order: Column | None = None)
         _line("Content-Length", F.length(block).cast("string")),
         F.lit("\r\n"),
     )
-    record = F.concat(F.encode(head, "utf-8"), block).cast("string")
-    writer = joined.select(record.alias("value")).write.option("lineSep", "\r\n\r\n").option("compression", "gzip")
+    record = F.concat(F.encode(head, "utf-8"), block, F.lit(b"\r\n\r\n"))
+    members = joined.select(record.alias("record")).mapInArrow(_members, "member binary")
+    writer = members.select(F.col("member").cast("string")).write.option("lineSep", "\0").option("compression", "none")
     writer.option("maxRecordsPerFile", FILE_RECORDS).text(folder)
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     """All records of the WARC files in ``folder``; a revisit has an empty payload."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(folder)
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.txt").load(folder)
     return _parsed(files, _WARC_SCHEMA, lambda _, content: warc_records(content))
 
 
