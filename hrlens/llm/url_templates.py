@@ -101,18 +101,39 @@ def judge_templates(urls: DataFrame) -> DataFrame:
     return shapes.select("host", "shape", "template").join(judged, ["host", "template"])
 
 
-def filter_urls(pages: DataFrame, id_column: str = "page_id", url_column: str = "url", rules=RULES) -> DataFrame:
+def _labelled_shapes(labelled: DataFrame) -> DataFrame:
+    """The counts that ``judge_templates`` takes, of URLs that are labelled one by one."""
+    host, path = split_url(F.col("url"))
+    known = labelled.where("blocked is not null").select(host.alias("host"), _shape(path).alias("shape"), "blocked")
+    return known.groupBy("host", "shape").agg(
+        F.count("*").alias("n"), F.count_if("blocked").alias("blocked"), F.count_if(~F.col("blocked")).alias("allowed")
+    )
+
+
+def filter_urls(
+    pages: DataFrame,
+    id_column: str = "page_id",
+    url_column: str = "url",
+    rules=RULES,
+    labelled: DataFrame | None = None,
+) -> DataFrame:
     """(id, host, path, rule, verdict, template, blocked_share) for every row of ``pages``.
 
     The verdict is that of the longest fitting rule; URLs that a rule decides are the labelled ones, and the others get the verdict
     of their template, which without evidence is ``allow``. Missing and malformed URLs have an empty host and path and are one
     template. Repeated rows count as often as they occur; other columns are ignored.
+
+    ``labelled`` adds evidence that no rule states, such as URLs judged by hand: rows of (url, blocked), without effect
+    where ``blocked`` is NULL. It weighs as much as the URLs that rules decide, and never overrules a rule.
     """
     host, path = split_url(F.col(url_column))
     rows = pages.select(F.col(id_column), host.alias("host"), path.alias("path"))
     rows = rows.withColumn("found", matching_rule(F.col("host"), F.col("path"), rules)).withColumn("shape", _shape(F.col("path")))
     blocked, allowed = (F.count_if(F.col("found.verdict") == verdict) for verdict in ("block", "allow"))
     counted = rows.groupBy("host", "shape").agg(F.count("*").alias("n"), blocked.alias("blocked"), allowed.alias("allowed"))
+    if labelled is not None:
+        both = counted.union(_labelled_shapes(labelled))
+        counted = both.groupBy("host", "shape").agg(*[F.sum(name).alias(name) for name in ("n", "blocked", "allowed")])
     judged = rows.join(judge_templates(counted), ["host", "shape"], "left")
     verdict = F.when(F.col("blocked_share") >= REJECT, "block").otherwise("allow")
     return judged.select(
