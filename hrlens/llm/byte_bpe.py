@@ -31,9 +31,9 @@ RUNS = r" ?[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+(?![\S\x1c-\x1f])|[^\S\x1c-\x1f]+"
 
 #: Pieces with more bytes merge in a heap: a row that long would need as many rounds as it has bytes.
 LONGEST_ROW = 256
-#: Rows of one matrix, and runs whose ids a worker remembers.
+#: Rows of one matrix, and the number and length of the runs whose ids a worker remembers.
 ROWS = 1 << 15
-REMEMBERED = 500_000
+REMEMBERED, LONGEST_REMEMBERED = 500_000, 64
 
 _PATTERN, _RUNS = regex.compile(PATTERN), re.compile(RUNS)
 _NONE = np.int32(np.iinfo(np.int32).max)
@@ -185,7 +185,11 @@ class BytePairEncoder:
         ids = self._encode_pieces(set().union(*split)).__getitem__
         self._known.update((run, b"".join(map(ids, parts))) for run, parts in zip(new, split))
         known = self._known.__getitem__
-        return [b"".join(map(known, parts)) for parts in runs]
+        encoded = [b"".join(map(known, parts)) for parts in runs]
+        for run in new:
+            if len(run) > LONGEST_REMEMBERED:
+                del self._known[run]
+        return encoded
 
     def decode(self, ids: bytes) -> bytes:
         """The bytes that the ids stand for."""
