@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import gzip
+import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -50,6 +52,30 @@ def test_odd_dates_do_not_end_the_conversion(spark, tmp_path):
     assert sorted(r.date for r in found) == sorted(dates.values())
 
 
+def members(content):
+    """The gzip members of a file, each opened by itself."""
+    while content:
+        one = zlib.decompressobj(wbits=31)
+        yield one.decompress(content)
+        content = one.unused_data
+
+
+def test_each_record_is_a_gzip_member(spark, tmp_path):
+    records = [record("http://a/", i, bytes([i]) * i * 99) for i in range(40)]
+    whole = archive(1, "URL IP-address Archive-date Content-type Archive-length", *records)
+    files = spark.createDataFrame([("one", whole)], "path string, content binary")
+    legacy_archive.write_archives(legacy_archive.read_legacy_archives(files), str(tmp_path / "warc"))
+    found = [m for path in (tmp_path / "warc").glob("part-*") for m in members(path.read_bytes())]
+    assert len(found) == 40 and all(m.startswith(b"WARC/1.1") and m.count(b"WARC-Record-ID") == 1 for m in found)
+
+
+def test_members_of_large_records_end_with_the_separator():
+    records = [b"", b"small", b"x" * (1 << 24), b"y" * ((1 << 24) + 5)]
+    for packed in legacy_archive._members(iter([pa.RecordBatch.from_arrays([pa.array(records)], ["record"])])):
+        parts = [list(members(member.as_py() + b"\0")) for member in packed["member"]]
+    assert parts == [[b""], [b"small"], [records[2], b""], [records[3], b""]]
+
+
 def test_a_cut_archive_is_an_error():
     whole = archive(1, "URL IP-address Archive-date Content-type Archive-length", record("http://a/", 1, b"text"))
     with pytest.raises(ValueError, match="ends inside"):
@@ -86,6 +112,18 @@ def test_templates_without_labelled_urls_are_allowed(spark):
     assert found == {"de": ["block"], "news": ["allow"]}
 
 
+def test_labelled_urls_block_pages_that_no_rule_decides(spark):
+    # Made-up labels: the shop's pages were judged bad by hand, its news good; one label is missing.
+    urls = [f"http://site.test/{part}/{i}" for part in ("shop", "news", "about") for i in range(30)] + ["http://site.test/shop/own/1", None]
+    labels = [(f"http://SITE.test/{part}/{i}?from=x", part == "shop") for part in ("shop", "news") for i in range(900, 925)]
+    labels += [("http://site.test/about/1", None), (None, False)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    labelled = spark.createDataFrame(labels, "url string, blocked boolean")
+    rows = url_templates.filter_urls(pages, rules=(("allow", "site.test", "/shop/own/"),), labelled=labelled).collect()
+    assert len(rows) == len(urls)
+    assert {r.page_id for r in rows if r.verdict == "block"} == set(range(30))
+
+
 def test_templates_differ_in_deep_segments(spark):
     deep = "/a/b/c/d/e/f"
     found = verdicts(spark, (("block", "site.test", f"{deep}/ads/1"),), ads=(f"{deep}/ads/", 60), more=(f"{deep}/ads/9", 5), news=(f"{deep}/news/", 30))
@@ -107,7 +145,10 @@ def test_vector_groups_equal_brute_force(spark):
     frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
     found = {r.vec_id: r for r in embedding_dedup.similar_vectors(frame).collect()}
     assert len(found) == len(rows)
+    reached = linked
+    while ((more := reached @ linked) != reached).any():
+        reached = more
     for i, (vec_id, _, _) in enumerate(sound):
         assert found[vec_id].n_links == linked[i].sum() - 1
-        assert found[vec_id].component_id <= min(sound[j][0] for j in np.flatnonzero(linked[i]))
+        assert found[vec_id].component_id == min(sound[j][0] for j in np.flatnonzero(reached[i]))
     assert all(found[i].n_links == 0 and found[i].kept for i in (200, 201, 202, 203, 204, 206))

@@ -61,6 +61,18 @@ def test_quality_measurements(documents, texts):
         assert (ledger[i].n_words, ledger[i].word_chars, ledger[i].n_repeat_words) == (len(found), sum(map(len, found)), len(covered))
 
 
+def test_quality_verdicts_of_symbols_and_repeated_lines(spark, tmp_path):
+    # Made-up texts: plain words, the same with symbols, with repeated lines, and with one sentence again and again.
+    plain = " ".join(f"word{i}" for i in range(40))
+    texts = [plain, plain + " #*$% &|<> ##", "\n".join([plain] + ["a line"] * 3 + [" ", " ", "a  line"]), "one two three four five six seven eight\n" * 3, None, "$ few"]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    rows = {r.doc_id: r for r in quality_rules.document_quality(spark, str(tmp_path)).collect()}
+    assert [rows[i].n_symbols for i in range(6)] == [0, 10, 0, 0, 0, 1]
+    assert [rows[i].n_dup_lines for i in range(6)] == [0, 0, 2, 2, 0, 0]
+    assert [rows[i].base_failed for i in range(6)] == [False, False, False, True, True, True]
+    assert [rows[i].kept for i in range(6)] == [True, True, True, False, False, False]
+
+
 def test_ablations_count_documents_by_rule(documents):
     rows = {(r.policy, r.rule): r for r in quality_rules.ablations(quality_rules.rule_ledger(documents)).collect()}
     few = sum(len(words(text)) < 20 for _, text in invented_texts())
@@ -204,6 +216,59 @@ def test_language_model_base_scores_and_gain(documents, texts):
         assert math.isfinite(r.score) and r.score < 0
 
 
+def expected_scores(tokens, learns):
+    """Scores by an interpolated bigram model in plain Python; ``tokens`` has a list per text, ``learns`` says which train it."""
+    train = [mine for mine, use in zip(tokens, learns) if use]
+    words = Counter(w for mine in train for w in mine)
+    pairs = Counter(p for mine in train for p in zip([None, *mine], mine))
+    total, before = sum(words.values()), lambda w, first: len(train) if first else words[w]
+    bucket = lambda n: n.bit_length()
+    cells = Counter()
+    for mine in train:
+        for i, (a, b) in enumerate(zip([None, *mine], mine)):
+            n = before(a, i == 0)
+            cells[bucket(n), (pairs[a, b] - 1) / max(n - 1, 1), (words[b] - 1) / (total - 1)] += 1
+    none = 1 / (len(words) + 1)
+    weights = {k: (1 / 3, 1 / 3, 1 / 3) for k, *_ in cells}
+    for _ in range(60):
+        sums = {k: [0.01] * 3 for k in weights}
+        for (k, *given), n in cells.items():
+            parts = [w * g for w, g in zip(weights[k], [*given, none])]
+            sums[k] = [s + n * part / sum(parts) for s, part in zip(sums[k], parts)]
+        weights = {k: [s / sum(found) for s in found] for k, found in sums.items()}
+    rare = weights.get(1, (1 / 3, 1 / 3, 1 / 3))
+    weights[0] = [0, rare[1] / (rare[1] + rare[2]), rare[2] / (rare[1] + rare[2])]
+    scores = []
+    for mine in tokens:
+        score = 0
+        for i, (a, b) in enumerate(zip([None, *mine], mine)):
+            n = before(a, i == 0)
+            pair, word, rest = weights.get(bucket(n), (1 / 3, 1 / 3, 1 / 3))
+            score += math.log10(pair * pairs[a, b] / max(n, 1) + word * words[b] / total + rest * none)
+        scores.append(score)
+    return scores
+
+
+def test_language_model_scores_equal_a_plain_model(spark):
+    # A made-up language in which each word has a few usual followers, with some unknown words in the held-out texts.
+    pick = random.Random(4)
+    follow = {i: pick.choices(range(200), k=4) for i in range(200)}
+    texts = []
+    for i in range(300):
+        at, mine = pick.randrange(200), []
+        for _ in range(pick.randrange(5, 60)):
+            at = pick.choice(follow[at]) if pick.random() < 0.9 else pick.randrange(200)
+            mine.append(f"new{at}" if i % 5 == 0 and pick.random() < 0.02 else f"w{at}")
+        texts.append(" ".join(mine))
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    rows = sorted(ngram_model.score_texts(frame, "doc_id", "text", F.col("doc_id") % 5 == 0).collect(), key=lambda r: r.id)
+    want = expected_scores([[*words(text), None] for text in texts], [i % 5 > 0 for i in range(300)])
+    # Estimates are grouped by quarters of a power of two while the weights are learned.
+    assert [r.score for r in rows] == pytest.approx(want, rel=0.01)
+    held_out = [r for r in rows if r.held_out]
+    assert sum(r.score for r in held_out) > 0.8 * sum(r.base_score for r in held_out)
+
+
 def test_byte_bpe_equals_the_tiktoken_library(documents, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     encoder = byte_bpe.BytePairEncoder.from_file(path)
@@ -231,6 +296,9 @@ def test_toxicity_on_held_out_texts(spark):
     found = toxicity.with_severity(frame.where("doc_id >= 400").withColumnRenamed("toxic", "label"), model)
     assert found.where("toxic <> (label = 1)").count() == 0
     assert toxicity.with_severity(spark.createDataFrame([(None,), ("",)], "text string"), model).where("toxic").count() == 0
+    more = [(n, " ".join(["plain"] * (40 - n) + ["nastyword", "nastywords", "nastyworded", "nastywording"][:n])) for n in range(5)]
+    severity = [r.severity for r in toxicity.with_severity(spark.createDataFrame(more, "n int, text string"), model).orderBy("n").collect()]
+    assert severity == sorted(severity) and severity[0] < 0.5 and 1 < severity[-1] <= 2
 
 
 def test_packing_keeps_every_word_and_separates_sources(documents, texts):
@@ -246,6 +314,24 @@ def test_packing_keeps_every_word_and_separates_sources(documents, texts):
         assert sum(n for _, n, _ in parts) <= 256 and len({s for *_, s in parts}) == len(parts)
 
 
+def test_pieces_go_to_the_tightest_bin_without_conflict():
+    """Every choice is compared with a search through all bins."""
+    pick = random.Random(6)
+    packer, bins = bin_packing.BestFit(100), []
+    for _ in range(2000):
+        size, source, cluster = pick.randrange(0, 101), pick.choice([None, *range(9)]), pick.choice([None, *range(40)])
+        number, position = packer.place(size, source, cluster)
+        fits = [b for b in bins if b["room"] >= size and b["room"] and not {("s", source), ("c", cluster)} & b["held"]]
+        if fits:
+            assert bins[number] in fits and bins[number]["room"] == min(b["room"] for b in fits)
+        else:
+            assert number == len(bins)
+            bins.append({"room": 100, "held": set()})
+        assert position == 100 - bins[number]["room"]
+        bins[number]["room"] -= size
+        bins[number]["held"] |= {(kind, value) for kind, value in (("s", source), ("c", cluster)) if value is not None}
+
+
 def test_near_copies_are_packed_apart(spark, tmp_path):
     # Made-up copies of one text, each with another last word and from another source.
     text = " ".join(f"word{i}" for i in range(60))
