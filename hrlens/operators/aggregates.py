@@ -96,6 +96,28 @@ def location_headcount(tables: HrTables) -> DataFrame:
     )
 
 
+def headcount_cube(tables: HrTables) -> DataFrame:
+    """Headcount and payroll per department name, and the totals of every city, country, region and of all staff.
+
+    ``level`` tells what a row counts: department, city, country, region or all; the columns below that level are NULL.
+    Staff without a department, or whose department has no known place, are in one region row whose names are all NULL,
+    so the regions add up to the total. Unpaid staff count as heads; a payroll without any salary is 0.
+
+    Staff are summed per department first, so the subtotals are made of one row per department.
+    """
+    per_id = tables.employees.groupBy("department_id").agg(F.count("*").alias("n"), F.sum("salary").alias("pay"))
+    placed = department_places(tables).join(per_id, "department_id", "full")
+    names = ["region", "country", "city", "department"]
+    totals = placed.rollup(*names).agg(
+        F.grouping_id(*names).alias("left_out"),
+        F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("employee_count"),
+        F.coalesce(F.sum("pay"), F.lit(0)).cast("decimal(22,2)").alias("payroll"),
+    )
+    level = F.element_at(F.array(*map(F.lit, ["department", "city", "country", "region", "all"])), F.bit_count("left_out") + 1)
+    known = totals.withColumn("level", level).where("region is not null or level in ('region', 'all')")
+    return known.select("level", *names, "employee_count", "payroll")
+
+
 def _median_of_groups(values: DataFrame, group: list[str]) -> DataFrame:
     """Exact median of salary per group from (group, salary, _n) counts of non-NULL salaries.
 

@@ -21,6 +21,7 @@ from hrlens.operators import (
     pay,
     pay_levels,
     people,
+    people_sketches,
     rankings,
     reporting_lines,
     retention,
@@ -457,3 +458,18 @@ def career_paths(spark: SparkSession, folder: str) -> DataFrame:
 def pay_level_model(spark: SparkSession, folder: str) -> DataFrame:
     """Every salary beside the one expected for its job and department, and how much of pay these explain."""
     return pay_levels.pay_level_model(read_hr_tables(spark, folder).employees)
+
+
+def headcount_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Headcount and payroll per department, with the totals of every city, country and region."""
+    return aggregates.headcount_cube(read_hr_tables(spark, folder))
+
+
+def jobs_held_at_once(spark: SparkSession, folder: str) -> DataFrame:
+    """The most jobs that each person's history has them hold on one day."""
+    return sequences.jobs_held_at_once(read_hr_tables(spark, folder).job_history)
+
+
+def people_per_export_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated number of distinct people in each export folder and in all of them."""
+    return people_sketches.distinct_people(people_sketches.people_sketches(ingest_staff_extract(spark, folder)))

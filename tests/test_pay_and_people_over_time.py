@@ -16,9 +16,11 @@ from hrlens.operators import audit, metrics, pay
 from hrlens.operators.career_paths import career_paths
 from hrlens.operators.linked_groups import linked_groups
 from hrlens.operators.pay_levels import pay_level_model
+from hrlens.operators.people_sketches import distinct_people, people_sketches
 from hrlens.operators.retention import retention_curve
 from hrlens.operators.same_people import matching_people
 from hrlens.operators.staff_versions import records_as_of, staff_record_versions
+from hrlens.plans import jobs
 from hrlens.schemas import BASE_TABLES, EXTRACT_FIELDS, PAY_HISTORY
 from hrlens.sources.tables import read_hr_tables
 
@@ -207,3 +209,27 @@ def test_pay_levels_of_equal_salaries_and_nobody(spark):
     same = pay_level_model(staff.withColumn("salary", F.lit(500).cast("decimal(12,2)"))).collect()
     assert len(same) == 12 and all(r.joint_share is None and r.pay_ratio == pytest.approx(1) for r in same)
     assert pay_level_model(staff.where("salary < 0")).collect() == []
+
+
+def test_sketches_count_people_over_any_folders(spark, scratch):
+    # Made-up dumps: each run has 30,000 people, of whom 20,000 were in the run before; every line stands there twice.
+    runs = spark.range(3).withColumnRenamed("id", "run").join(spark.range(30_000)).select(
+        F.format_string("run%d/all_employees.csv", "run").alias("source_file"),
+        F.lit("all_employees").alias("table_name"),
+        (F.col("id") + 10_000 * F.col("run")).cast("string").alias("employee_id"),
+    )
+    nameless = runs.limit(5).withColumn("employee_id", F.lit(None).cast("string"))
+    people_sketches(runs.union(runs).union(nameless)).write.parquet(f"{scratch}/sketches")
+    stored = spark.read.parquet(f"{scratch}/sketches")
+    found = {r.directory: r.people for r in distinct_people(stored).collect()}
+    assert found == pytest.approx({"run0": 30_000, "run1": 30_000, "run2": 30_000, None: 50_000}, rel=0.03)
+    some = distinct_people(stored.where("directory <> 'run2'")).where("directory is null").first()
+    assert some.people == pytest.approx(40_000, rel=0.03)
+    assert distinct_people(stored.where("false")).count() == 0
+
+
+def test_totals_of_places_add_up(spark):
+    tables = read_hr_tables(spark, data_folder("odd"))
+    sums = {r.level: (r.heads, r.pay) for r in jobs.headcount_cube(spark, data_folder("odd")).groupBy("level").agg(F.sum("employee_count").alias("heads"), F.sum("payroll").alias("pay")).collect()}
+    assert sums["region"] == sums["all"] == tuple(tables.employees.agg(F.count("*"), F.sum("salary")).first())
+    assert sums["department"] == sums["city"] == sums["country"]

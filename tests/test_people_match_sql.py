@@ -35,6 +35,8 @@ JOBS = [
     "matching_people",
     "audit_hr_tables",
     "career_paths",
+    "headcount_cube",
+    "jobs_held_at_once",
 ]
 
 
