@@ -33,14 +33,13 @@ def extract_line_stream(
     """Raw extract lines of the Parquet files landing in ``source_folder``, as a stream.
 
     ``file_pattern`` (a glob such as ``staff_extract*.parquet``) restricts the
-    files taken when the folder also holds other tables.
+    entries taken when the folder also holds other tables. An entry is a single
+    file or a folder of part files, whatever their names.
     """
     reader = spark.readStream.schema(STAFF_EXTRACT)
-    if file_pattern:
-        reader = reader.option("pathGlobFilter", file_pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(source_folder)
+    return reader.parquet(f"{source_folder.rstrip('/')}/{file_pattern}" if file_pattern else source_folder)
 
 
 def ingest_extract_stream(spark: SparkSession, source_folder: str, file_pattern: str | None = None) -> DataFrame:

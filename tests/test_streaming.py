@@ -8,6 +8,8 @@ from conftest import data_folder
 from helpers import assert_same_rows
 from pyspark.sql import functions as F
 
+from hrlens.operators.people import newest_lines
+from hrlens.plans import jobs
 from hrlens.sources.extract import extract_headline_metrics, ingest_staff_extract, read_staff_extract
 from hrlens.streaming.extract_stream import start_extract_ingest, start_headline_metrics
 
@@ -42,3 +44,18 @@ def test_stream_metrics_match_batch(spark, scratch):
     got = spark.table("extract_metrics_test")
     want = extract_headline_metrics(ingest_staff_extract(extract))
     assert_same_rows([tuple(r) for r in got.select(*want.columns).collect()], [tuple(r) for r in want.collect()])
+
+
+def _store_as_folder(spark, folder):
+    """The extract as a folder of part files, beside another table."""
+    extract = read_staff_extract(spark, data_folder("sf0.001"))
+    extract.repartition(3).write.parquet(os.path.join(folder, "staff_extract.parquet"))
+    spark.range(3).write.parquet(os.path.join(folder, "staff_listing.parquet"))
+    return extract
+
+
+def test_staff_master_reads_a_table_of_part_files(spark, scratch):
+    lines = ingest_staff_extract(_store_as_folder(spark, scratch))
+    got = jobs.staff_master_stream(spark, scratch)
+    want = newest_lines(lines).select(*got.columns)
+    assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()])
