@@ -59,3 +59,9 @@ def test_staff_master_reads_a_table_of_part_files(spark, scratch):
     got = jobs.staff_master_stream(spark, scratch)
     want = newest_lines(lines).select(*got.columns)
     assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()])
+
+
+def test_ingest_reads_a_table_of_part_files(spark, scratch):
+    want = ingest_staff_extract(_store_as_folder(spark, scratch))
+    got = jobs.stream_extract_ingest(spark, scratch)
+    assert_same_rows([tuple(r) for r in got.select(*want.columns).collect()], [tuple(r) for r in want.collect()])
