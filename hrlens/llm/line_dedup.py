@@ -122,8 +122,8 @@ def _compare(table: pa.Table) -> np.ndarray:
     # An edit changes at most two of the counts of a line's bytes, by one each.
     bags = np.stack([np.bincount(np.frombuffer(line, dtype=np.uint8) & 63, minlength=64) for line in lines])
 
-    def partners(i: int) -> np.ndarray:
-        near = np.flatnonzero(np.abs(sizes[:i] - sizes[i]) <= EDITS)
+    def partners(i: int, earlier: np.ndarray) -> np.ndarray:
+        near = earlier[np.abs(sizes[earlier] - sizes[i]) <= EDITS]
         near = near[np.abs(bags[near] - bags[i]).sum(axis=1) <= 2 * EDITS]
         return near[np.isin(keys[near], keys[i]).any(axis=1)]
 

@@ -97,11 +97,11 @@ def _compare(shingle_words: int, percent: int):
         sizes = np.array([len(s) for s in sets])
         entries = np.array(table["entries"].to_pylist(), dtype=np.int64)
 
-        def partners(i: int) -> np.ndarray:
-            met = entries[:i] == entries[i]
+        def partners(i: int, earlier: np.ndarray) -> np.ndarray:
+            met = entries[earlier] == entries[i]
             near = met[:, :count].any(axis=1) & met[:, count:].any(axis=1)
-            near &= 100 * np.minimum(sizes[:i], sizes[i]) >= percent * np.maximum(sizes[:i], sizes[i])
-            return np.flatnonzero(near)
+            near &= 100 * np.minimum(sizes[earlier], sizes[i]) >= percent * np.maximum(sizes[earlier], sizes[i])
+            return earlier[near]
 
         def same(i: int, j: int) -> bool:
             shared = len(np.intersect1d(sets[i], sets[j], assume_unique=True))

@@ -23,6 +23,9 @@ ID_BITS, FILTER_BITS = 16, 1 << 28
 #: Texts that one task compares with each other hold about this many characters.
 GROUP_CHARS = 4_000_000
 
+#: Earlier items that an item is compared with first.
+FIRST_ITEMS = 64
+
 #: Links that a task joins in memory at a time.
 PORTION = 1_000_000
 
@@ -140,21 +143,27 @@ def groups_by_key(items: DataFrame) -> DataFrame:
     return connected_components(links.select(F.col("id").alias("a"), "b"))
 
 
-def link_all(count: int, partners: Callable[[int], np.ndarray], same: Callable[[int, int], bool]) -> np.ndarray:
+def link_all(count: int, partners: Callable[[int, np.ndarray], np.ndarray], same: Callable[[int, int], bool]) -> np.ndarray:
     """The group of each of ``count`` items; items of a group are not compared again.
 
-    ``partners(i)`` gives the earlier items that may be similar to item i, ``same(i, j)`` decides.
+    ``partners(i, earlier)`` gives those of the items ``earlier`` that may be similar to item i, ``same(i, j)`` decides.
+    An item meets the ones just before it first: in a large group it finds its own among them, and is spared the rest.
     """
     group = np.arange(count)
     for i in range(1, count):
-        rest = partners(i)
-        rest = rest[group[rest] != group[i]]
-        while len(rest):
-            j = rest[0]
-            if same(i, int(j)):
-                group[group == group[i]] = group[j]
-            rest = rest[1:]
-            rest = rest[group[rest] != group[i]]
+        end, size = i, FIRST_ITEMS
+        while end:
+            start = max(0, end - size)
+            rest = start + np.flatnonzero(group[start:end] != group[i])
+            rest = partners(i, rest) if len(rest) else rest
+            while len(rest):
+                j = rest[0]
+                if same(i, int(j)):
+                    seen = group[: i + 1]
+                    seen[seen == group[i]] = group[j]
+                rest = rest[1:]
+                rest = rest[group[rest] != group[i]]
+            end, size = start, 8 * size
     return group
 
 

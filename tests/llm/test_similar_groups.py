@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+
 from hrlens.llm import similar_groups
+from hrlens.llm.similar_groups import link_all
 
 
 def walked(links):
@@ -40,3 +43,18 @@ def test_components_of_chains_stars_and_odd_links(spark, monkeypatch):
 
 def test_components_without_links(spark):
     assert similar_groups.connected_components(spark.createDataFrame([], "a long, b long")).collect() == []
+
+
+def test_members_of_a_large_group_are_not_compared_with_all_others():
+    kinds = np.random.default_rng(3).integers(0, 3, 3000)
+    looked_at = []
+
+    def partners(i, earlier):
+        looked_at.append(len(earlier))
+        return earlier[kinds[earlier] == kinds[i]]
+
+    group = link_all(len(kinds), partners, lambda i, j: abs(i - j) < 500)
+    assert [len(set(group[kinds == kind])) for kind in range(3)] == [1, 1, 1] and len(set(group)) == 3
+    one_kind = []
+    link_all(3000, lambda i, earlier: one_kind.append(len(earlier)) or earlier, lambda i, j: True)
+    assert sum(one_kind) <= 64 * 3000
