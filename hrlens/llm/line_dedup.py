@@ -2,13 +2,13 @@
 
 Two lines within k edits have one of k + 1 segments in common, shifted by no more than the edits
 allow. Each line gives keys for its own segments and for the shifted substrings at which a line of its length, or
-up to k bytes shorter, would have them. Lines that share a key are compared by edit distance.
+up to k bytes shorter, would have them. A line is compared by edit distance with those that have a segment it looks for.
 Every line with a word is compared, and one rule holds for lines of all lengths.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from os.path import commonprefix
 
 import numpy as np
@@ -18,11 +18,10 @@ from pyspark.sql import functions as F
 
 from hrlens.llm.similar_groups import (
     connected_components,
-    groups_by_key,
-    link_all,
+    links_by_key,
     may_be_among,
     membership_filter,
-    verified_links,
+    sharing_a_key,
 )
 from hrlens.llm.word_hashes import blocks, mix, prefix_hashes, span_hashes, text_bytes, word_spans
 from hrlens.session import materialize
@@ -57,7 +56,10 @@ def allowed_edits(length):
 
 
 def segment_keys(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A row of keys for each line [start, end) of the text behind ``sums``; places without a segment repeat one key of its own."""
+    """A row of keys for each line [start, end) of the text behind ``sums``; places without a segment repeat one key of its own.
+
+    The lowest bit tells the line's own segments (1) from substrings that it looks for (0).
+    """
     keys = np.zeros((len(starts), len(SHIFTS)), dtype=np.uint64)
     for column, (missing, segment, shift) in enumerate(SHIFTS):
         length = ends - starts - missing
@@ -66,7 +68,9 @@ def segment_keys(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
         begin = np.where(needed, starts + length * segment // (edits + 1) + shift, starts)
         end = np.where(needed, starts + length * (segment + 1) // (edits + 1) + shift, ends)
         part = span_hashes(sums, begin, end)
-        keys[:, column] = mix(part + np.where(needed, length * (EDITS + 1) + segment, 0).astype(np.uint64))
+        key = mix(part + np.where(needed, length * (EDITS + 1) + segment, 0).astype(np.uint64))
+        own = needed if missing == shift == 0 else np.zeros(len(starts), dtype=bool)
+        keys[:, column] = key & ~np.uint64(1) | own.astype(np.uint64)
     return keys
 
 
@@ -114,21 +118,25 @@ def within_edits(a: bytes, b: bytes, edits: int = EDITS) -> bool:
     return bool(reach[edits] >> (len(a) - len(b) + edits) & 1)
 
 
-def _compare(table: pa.Table) -> np.ndarray:
-    lines = [line.lower() for line in table["line"].to_pylist()]
-    sizes = np.array([len(line) for line in lines])
-    ends = np.cumsum(sizes)
-    keys = segment_keys(prefix_hashes(np.frombuffer(b"".join(lines), dtype=np.uint8)), ends - sizes, ends)
+def _compare(table: pa.Table) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """Tells for pairs of rows, one of which holds the segment, whether their lines are within the allowed edits."""
+    _, first, which = np.unique(table["id"].to_numpy(), return_index=True, return_inverse=True)
+    lines = [line.lower() for line in table["line"].take(pa.array(first)).to_pylist()]
+    sizes, holds = np.array([len(line) for line in lines]), table["holds"].to_numpy() > 0
     # An edit changes at most two of the counts of a line's bytes, by one each.
-    bags = np.stack([np.bincount(np.frombuffer(line, dtype=np.uint8) & 63, minlength=64) for line in lines])
+    bags = np.stack([np.bincount(np.frombuffer(line, dtype=np.uint8) & 63, minlength=64).astype(np.int16) for line in lines])
 
-    def partners(i: int, earlier: np.ndarray) -> np.ndarray:
-        near = earlier[np.abs(sizes[earlier] - sizes[i]) <= EDITS]
-        near = near[np.abs(bags[near] - bags[i]).sum(axis=1) <= 2 * EDITS]
-        return near[np.isin(keys[near], keys[i]).any(axis=1)]
+    def similar(rows: np.ndarray, others: np.ndarray) -> np.ndarray:
+        a, b = which[rows], which[others]
+        edits = allowed_edits(np.minimum(sizes[a], sizes[b]))
+        near = np.flatnonzero((holds[rows] | holds[others]) & (np.abs(sizes[a] - sizes[b]) <= edits))
+        near = near[np.abs(bags[a[near]] - bags[b[near]]).sum(axis=1) <= 2 * edits[near]]
+        pairs = zip(a[near].tolist(), b[near].tolist(), edits[near].tolist(), strict=True)
+        same = np.zeros(len(rows), dtype=bool)
+        same[near] = [within_edits(lines[i], lines[j], k) for i, j, k in pairs]
+        return same
 
-    allowed = allowed_edits(sizes).tolist()
-    return link_all(len(lines), partners, lambda i, j: within_edits(lines[i], lines[j], min(allowed[i], allowed[j])))
+    return similar
 
 
 def repeated_lines(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", shared: int = SHARED) -> DataFrame:
@@ -163,7 +171,8 @@ def repeated_lines(documents: DataFrame, id_column: str = "doc_id", text_column:
 
     found = materialize(rows.mapInArrow(find, "doc long, text_hash long, number int, id long"), "lines")
     keys = rows.select("text").mapInArrow(list_keys, "id long, keys array<long>")
-    close = materialize(groups_by_key(keys.select("id", F.array_distinct("keys").alias("keys"))), "candidates")
+    close = sharing_a_key(keys.select("id", F.array_distinct("keys").alias("keys")), sides=True)
+    close = materialize(close.groupBy("key", "id").agg(F.max("holds").alias("holds")), "candidates")
     held = membership_filter(close)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -175,8 +184,8 @@ def repeated_lines(documents: DataFrame, id_column: str = "doc_id", text_column:
                 yield pa.RecordBatch.from_arrays([ids.take(pa.array(near)), pa.array(texts, pa.binary())], ["id", "line"])
 
     texts = rows.select("text").mapInArrow(read, "id long, line binary").groupBy("id").agg(F.first("line").alias("line"))
-    links = verified_links(close.join(texts, "id").select("component", "id", "line"), "line", _compare)
-    groups = materialize(connected_components(links), "same-lines")
+    members = materialize(close.join(texts, "id"), "candidate-lines")
+    groups = materialize(connected_components(links_by_key(members, "line", _compare)), "same-lines")
     placed = found.join(groups, "id", "left").select("doc", "text_hash", "number", F.coalesce("component", "id").alias("line"))
     document = F.struct("doc", "text_hash")
     inside = placed.groupBy("line", "doc", "text_hash").agg(F.min("number").alias("number"), F.count("*").alias("n"))

@@ -23,6 +23,9 @@ ID_BITS, FILTER_BITS = 16, 1 << 28
 #: Texts that one task compares with each other hold about this many characters.
 GROUP_CHARS = 4_000_000
 
+#: Texts that one task compares under their keys hold about this many characters.
+KEY_CHARS = 1_000_000
+
 #: Earlier items that an item is compared with first.
 FIRST_ITEMS = 64
 
@@ -120,27 +123,38 @@ def may_be_among(held: np.ndarray, ids: pa.Array) -> np.ndarray:
     return (held[places // np.uint64(64)] >> (places % np.uint64(64)) & np.uint64(1)).astype(bool)
 
 
-def groups_by_key(items: DataFrame) -> DataFrame:
-    """(id, component) of ids that share a key, directly or through others.
+def sharing_a_key(items: DataFrame, sides: bool = False) -> DataFrame:
+    """(id, key, first) of each id and key that it shares with another id; ``first`` is the smallest of the key's ids.
 
-    ``items`` has (id, keys) with ``keys`` an array. Each key links its ids to the smallest
-    of them, so a key with m ids gives m - 1 links and not all pairs. Most keys have one id only; a filter keeps
-    these from being shuffled again for the links.
+    ``items`` has (id, keys) with ``keys`` an array. Most keys have one id only; a filter keeps these from being
+    shuffled again. With ``sides``, the lowest bit of a key is not part of it: it tells an id that holds the key (1) from
+    one that only looks for it (0). Keys that no id holds are left out then, and the result has the bit as ``holds``.
     """
-    ends = items.select("id", F.explode("keys").alias("key")).groupBy("key").agg(F.min("id").alias("b"), F.max("id").alias("last"))
-    shared = materialize(ends.where("b < last").select("key", "b"), "shared-keys")
+    bit = 1 if sides else 0
+    key, holds = F.col("key").bitwiseAND(~bit).alias("key"), F.col("key").bitwiseAND(bit).cast("byte").alias("holds")
+    ends = items.select("id", F.explode("keys").alias("key")).select("id", key, holds).groupBy("key")
+    ends = ends.agg(F.min("id").alias("first"), F.max("id").alias("last"), F.max("holds").alias("held"))
+    shared = materialize(ends.where(f"first < last and held = {bit}").select("key", "first"), "shared-keys")
     held = membership_filter(shared.select(F.col("key").alias("id")))
 
     def shared_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = batch["keys"].flatten()
-            near = np.flatnonzero(may_be_among(held, keys))
+            keys = batch["keys"].flatten().to_numpy(zero_copy_only=False).astype(np.int64)
+            near = np.flatnonzero(may_be_among(held, pa.array(keys & ~bit)))
             owners = np.repeat(np.arange(len(batch)), batch["keys"].value_lengths().fill_null(0).to_numpy())[near]
-            yield pa.RecordBatch.from_arrays([batch["id"].take(pa.array(owners)), keys.take(pa.array(near))], ["id", "key"])
+            yield pa.RecordBatch.from_arrays([batch["id"].take(pa.array(owners)), pa.array(keys[near])], ["id", "key"])
+
+    rows = items.select("id", "keys").mapInArrow(shared_keys, "id long, key long").select("id", key, holds)
+    return rows.join(shared, "key").select("id", "key", "first", *["holds"] * bit)
+
 
-    rows = items.select("id", "keys").mapInArrow(shared_keys, "id long, key long")
-    links = rows.join(shared, "key").where("id <> b")
-    return connected_components(links.select(F.col("id").alias("a"), "b"))
+def groups_by_key(items: DataFrame) -> DataFrame:
+    """(id, component) of ids that share a key, directly or through others.
+
+    ``items`` is as for ``sharing_a_key``. Each key links its ids to the smallest
+    of them, so a key with m ids gives m - 1 links and not all pairs.
+    """
+    return connected_components(sharing_a_key(items).where("id <> first").select(F.col("id").alias("a"), F.col("first").alias("b")))
 
 
 def link_all(count: int, partners: Callable[[int, np.ndarray], np.ndarray], same: Callable[[int, int], bool]) -> np.ndarray:
@@ -167,29 +181,81 @@ def link_all(count: int, partners: Callable[[int, np.ndarray], np.ndarray], same
     return group
 
 
-def verified_links(members: DataFrame, texts: str, compare: Callable[[pa.Table], np.ndarray]) -> DataFrame:
-    """(a, b) links between the ids that ``compare`` puts into one group.
+def _in_blocks(members: DataFrame, group: str, texts: str, limit: int) -> DataFrame:
+    """``members`` with (low, high), a pair of blocks of their group: a group of more than ``limit`` characters has several.
 
-    ``members`` has (component, id, <texts>, ...). The members of a component meet in one task, and
-    those of a large one in several: it is cut into blocks of ``GROUP_CHARS``, and each
-    pair of blocks is a task. ``compare`` gets a task's rows and returns a group number per row.
+    Each row stands in all pairs that have its block, so that any two members of a group meet in one of them.
     """
-    size = members.groupBy("component").agg(F.sum(F.length(texts)).alias("chars"))
-    size = size.select("component", F.ceil(F.col("chars") / GROUP_CHARS).cast("int").alias("blocks"))
-    rows = members.join(size, "component").withColumn("block", F.expr("int(pmod(xxhash64(id), greatest(blocks, 1)))"))
+    size = members.groupBy(group).agg(F.sum(F.length(texts)).alias("chars"))
+    size = size.select(group, F.ceil(F.col("chars") / limit).cast("int").alias("blocks"))
+    rows = members.join(size, group).withColumn("block", F.expr("int(pmod(xxhash64(id), greatest(blocks, 1)))"))
     rows = rows.withColumn("other", F.explode(F.expr("sequence(0, greatest(blocks, 1) - 1)")))
-    rows = rows.select(
+    return rows.select(
         *members.columns,
         F.least("block", "other").alias("low"),
         F.greatest("block", "other").alias("high"),
     )
 
+
+def _to_hubs(ids: np.ndarray, group: np.ndarray) -> pa.Table:
+    """A link from each of the ascending ``ids`` to the first one of its group."""
+    _, first, which = np.unique(group, return_index=True, return_inverse=True)
+    hub = ids[first][which]
+    found = hub != ids
+    return pa.table({"a": ids[found], "b": hub[found]})
+
+
+def verified_links(members: DataFrame, texts: str, compare: Callable[[pa.Table], np.ndarray]) -> DataFrame:
+    """(a, b) links between the ids that ``compare`` puts into one group.
+
+    ``members`` has (component, id, <texts>, ...). The members of a component meet in one task, and
+    those of a large one in several: it is cut into blocks of ``GROUP_CHARS``, and each
+    pair of blocks is a task. ``compare`` gets a task's rows and returns a group number per row.
+    """
+
     def links(table: pa.Table) -> pa.Table:
         table = table.sort_by("id")
-        ids, group = table["id"].to_numpy(), compare(table)
-        _, first, which = np.unique(group, return_index=True, return_inverse=True)
-        hub = ids[first][which]
-        found = hub != ids
-        return pa.table({"a": ids[found], "b": hub[found]})
+        return _to_hubs(table["id"].to_numpy(), compare(table))
 
+    rows = _in_blocks(members, "component", texts, GROUP_CHARS)
     return rows.groupBy("component", "low", "high").applyInArrow(links, "a long, b long")
+
+
+def link_by_key(keys: np.ndarray, items: np.ndarray, similar: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+    """The group of each item, by links between items that have a row of the same key; equal ``keys`` stand together.
+
+    ``similar(rows, others)`` tells which pairs of rows to link. Each row meets the next one of its key, then the one after
+    that, and so on; items that links connect already are not compared again.
+    """
+    group = np.arange(items.max(initial=-1) + 1)
+    rows, step = np.arange(len(keys)), 1
+    while len(rows := rows[: np.searchsorted(rows, len(keys) - step)]):
+        rows = rows[keys[rows] == keys[rows + step]]
+        apart = rows[group[items[rows]] != group[items[rows + step]]]
+        linked = apart[similar(apart, apart + step)] if len(apart) else apart
+        if len(linked):
+            ends = group[items[linked]], group[items[linked + step]]
+            group = joined(len(group), *ends)[group]
+        step += 1
+    return group
+
+
+def links_by_key(members: DataFrame, texts: str, compare: Callable[[pa.Table], Callable]) -> DataFrame:
+    """(a, b) links between similar ids among those that share a key.
+
+    ``members`` has (key, id, <texts>, ...). Ids meet only under a key that both have, never because others connect
+    them. A task compares many small keys at once, about ``KEY_CHARS`` in all; larger ones are cut into blocks of that
+    size. ``compare`` gets a task's rows and returns the function that ``link_by_key`` calls.
+    """
+
+    def links(table: pa.Table) -> pa.Table:
+        table = table.sort_by([("key", "ascending"), ("low", "ascending"), ("high", "ascending"), ("id", "ascending")])
+        keys = np.stack([table[name].to_numpy() for name in ("key", "low", "high")], axis=1)
+        cuts = np.concatenate([[0], np.cumsum((keys[1:] != keys[:-1]).any(axis=1))])
+        ids, items = np.unique(table["id"].to_numpy(), return_inverse=True)
+        return _to_hubs(ids, link_by_key(cuts, items, compare(table)))
+
+    rows = _in_blocks(members, "key", texts, KEY_CHARS)
+    tasks = (members.agg(F.sum(F.length(texts))).first()[0] or 0) // KEY_CHARS + 1
+    rows = rows.withColumn("task", F.pmod(F.xxhash64("key", "low", "high"), F.lit(tasks)))
+    return rows.repartition(tasks, "task").groupBy("task").applyInArrow(links, "a long, b long")

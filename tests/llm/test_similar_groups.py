@@ -7,7 +7,7 @@ import random
 import numpy as np
 
 from hrlens.llm import similar_groups
-from hrlens.llm.similar_groups import link_all
+from hrlens.llm.similar_groups import link_all, link_by_key
 
 
 def walked(links):
@@ -58,3 +58,31 @@ def test_members_of_a_large_group_are_not_compared_with_all_others():
     one_kind = []
     link_all(3000, lambda i, earlier: one_kind.append(len(earlier)) or earlier, lambda i, j: True)
     assert sum(one_kind) <= 64 * 3000
+
+
+def test_ids_meet_only_under_a_key_of_their_own():
+    """Chance keys join 2,000 ids to a chain; each is compared with its two neighbours and not with the whole chain."""
+    keys, items = np.repeat(np.arange(2000), 2), np.arange(4000) // 2 + np.arange(4000) % 2
+    met = []
+
+    def similar(rows, others):
+        met.extend(zip(items[rows].tolist(), items[others].tolist(), strict=True))
+        return items[rows] % 10 == 0
+
+    group = link_by_key(keys, items, similar)
+    assert sorted(met) == [(i, i + 1) for i in range(2000)]
+    assert group.tolist() == [i - (i % 10 == 1) for i in range(2001)]
+
+
+def test_large_keys_are_compared_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(similar_groups, "KEY_CHARS", 40)
+    rows = [(key, i, str(i % 7)) for key, ids in enumerate([range(100), range(90, 130), range(200, 202)]) for i in ids]
+    table = spark.createDataFrame(rows, "key long, id long, text string")
+
+    def compare(task):
+        texts = np.array(task["text"].to_pylist())
+        return lambda a, b: texts[a] == texts[b]
+
+    links = similar_groups.links_by_key(table, "text", compare)
+    got = {row.id: row.component for row in similar_groups.connected_components(links).collect()}
+    assert got == {i: i % 7 for i in range(130)}
