@@ -11,7 +11,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -135,10 +134,11 @@ def with_severity(documents: DataFrame, model: SeverityModel, text_column: str =
     """
     weights, thresholds = model.weights.astype(np.float32), model.thresholds
 
-    @F.pandas_udf("severity double, toxic boolean")
-    def grade(texts: pd.Series) -> pd.DataFrame:
-        above = SeverityModel(weights, thresholds).above(pa.array(texts, pa.string(), from_pandas=True))
-        return pd.DataFrame({"severity": above.sum(axis=1), "toxic": above[:, 0] >= TOXIC_CHANCE})
+    @F.arrow_udf("severity double, toxic boolean")
+    def grade(texts: pa.Array) -> pa.Array:
+        above = SeverityModel(weights, thresholds).above(texts)
+        columns = [pa.array(above.sum(axis=1)), pa.array(above[:, 0] >= TOXIC_CHANCE)]
+        return pa.StructArray.from_arrays(columns, ["severity", "toxic"])
 
     graded = documents.withColumn("severity", grade(text_column))
     return graded.withColumn("toxic", F.col("severity.toxic")).withColumn("severity", F.col("severity.severity"))
