@@ -34,12 +34,16 @@ def extract_line_stream(
 
     ``file_pattern`` (a glob such as ``staff_extract*.parquet``) restricts the
     entries taken when the folder also holds other tables. An entry is a single
-    file or a folder of part files, whatever their names.
+    file or a folder of part files, whatever their names, with or without
+    partition folders (``run=2024-01/``).
     """
     reader = spark.readStream.schema(STAFF_EXTRACT)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(f"{source_folder.rstrip('/')}/{file_pattern}" if file_pattern else source_folder)
+    if not file_pattern:
+        return reader.parquet(source_folder)
+    # With a pattern, Spark needs the folder by name to tell which parts of a path are partition columns.
+    return reader.option("basePath", source_folder).parquet(f"{source_folder.rstrip('/')}/{file_pattern}")
 
 
 def ingest_extract_stream(spark: SparkSession, source_folder: str, file_pattern: str | None = None) -> DataFrame:

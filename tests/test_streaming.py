@@ -65,3 +65,12 @@ def test_ingest_reads_a_table_of_part_files(spark, scratch):
     want = ingest_staff_extract(_store_as_folder(spark, scratch))
     got = jobs.stream_extract_ingest(spark, scratch)
     assert_same_rows([tuple(r) for r in got.select(*want.columns).collect()], [tuple(r) for r in want.collect()])
+
+
+def test_ingest_reads_a_table_of_partition_folders(spark, scratch):
+    extract = read_staff_extract(spark, data_folder("sf0.001"))
+    parts = extract.withColumn("part", F.col("line_no") % 3)
+    parts.write.partitionBy("part").parquet(os.path.join(scratch, "staff_extract.parquet"))
+    want = ingest_staff_extract(extract)
+    got = jobs.stream_extract_ingest(spark, scratch)
+    assert_same_rows([tuple(r) for r in got.select(*want.columns).collect()], [tuple(r) for r in want.collect()])
