publish_all_reports: count rows while they are written

Symptom: After writing its files, publishing read and parsed all dumps and reports again, only to count their rows.
Evidence: On 240,000 employees the job read 8,438,699 rows, 1.4 million of them from its own compressed CSV files.
Fix: Each dump and report is observed while it is written, and the row counts come from there.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2204 -> 2211 s, shuffle 5.22 -> 5.15 GB, spill 0.00 -> 0.00 GB, read 5.92 -> 3.17 GB, longest task 21 -> 22 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 9717 -> 9489 s, shuffle 29.00 -> 28.56 GB, spill 0.00 -> 0.00 GB, read 35.24 -> 18.61 GB, longest task 29 -> 32 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 2419 -> 2262 s, shuffle 5.12 -> 5.05 GB, spill 0.00 -> 0.00 GB, read 5.87 -> 3.15 GB, longest task 22 -> 21 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -3,8 +3,8 @@
 Writes a roster per department (header-only when the department has no staff),
 the employee and department dumps and the thirteen analytical reports. Every
 output replaces its earlier version, so rerunning after a stop part way through
-leaves the same complete set. Returns one row per output with its row count; files
-are counted once, after they were written. The part files are gzip-compressed CSV, since the
+leaves the same complete set. Returns one row per output with its row count; rows
+are counted while they are written. The part files are gzip-compressed CSV, since the
 outputs repeat most of the staff table seven times as text.
 """
 
@@ -13,22 +13,20 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from hrlens.functions.dates import DEFAULT_AS_OF
 from hrlens.operators import aggregates, rankings, sequences
 from hrlens.operators.cleaning import normalize_header_expr
 from hrlens.operators.lookups import department_rosters
-from hrlens.schemas import BASE_TABLES, REPORTS, display_header
 from hrlens.sources.csv_files import (
     hadoop_fs,
     list_csv_entries,
     partitioned_with_headers,
     read_csv_text,
-    read_csv_typed,
     table_name_for_file,
     write_report,
 )
@@ -43,8 +41,8 @@ PARALLEL_OUTPUTS = 4
 COMPRESSION = "gzip"
 
 
-def _publish_one(build: Callable[[HrTables], DataFrame], tables: HrTables, path: str) -> None:
-    write_report(build(tables), path, compression=COMPRESSION)
+def _publish_one(build: Callable[[HrTables], DataFrame], tables: HrTables, path: str, written: Observation) -> None:
+    write_report(_count_rows(build(tables), written), path, compression=COMPRESSION)
 
 
 def report_builders(as_of: dt.date | str = DEFAULT_AS_OF) -> dict[str, Callable[[HrTables], DataFrame]]:
@@ -66,10 +64,9 @@ def report_builders(as_of: dt.date | str = DEFAULT_AS_OF) -> dict[str, Callable[
     }
 
 
-def _count_rows(spark, path: str, schema: T.StructType, label: str, null_text: str = "") -> DataFrame:
-    return read_csv_typed(spark, path, schema, null_text=null_text).agg(
-        F.count(F.lit(1)).cast("long").alias("row_count")
-    ).select(F.lit(label).alias("report"), "row_count")
+def _count_rows(rows: DataFrame, written: Observation) -> DataFrame:
+    """``rows`` as they are; writing them leaves their number in ``written``."""
+    return rows.observe(written, F.count(F.lit(1)).alias("row_count"))
 
 
 def publish_all_reports(tables: HrTables, folder: str, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
@@ -85,13 +82,17 @@ def publish_all_reports(tables: HrTables, folder: str, as_of: dt.date | str = DE
     # cluster is not idle while one small output finishes its last task.
     roster_rows = department_rosters(tables)
     rosters = f"{folder}/{ROSTER_FOLDER}"
+    builders = report_builders(as_of)
+    written = {name: Observation() for name in ["all_employees", "all_departments", *builders]}
+    staff = replace(tables, employees=_count_rows(tables.employees, written["all_employees"]))
+    departments = replace(tables, departments=_count_rows(tables.departments, written["all_departments"]))
     outputs = [
         lambda: partitioned_with_headers(spark, roster_rows, tables.departments, rosters, compression=COMPRESSION),
-        lambda: export_employees(tables, f"{folder}/all_employees.csv", COMPRESSION),
-        lambda: export_departments(tables, f"{folder}/all_departments.csv", COMPRESSION),
+        lambda: export_employees(staff, f"{folder}/all_employees.csv", COMPRESSION),
+        lambda: export_departments(departments, f"{folder}/all_departments.csv", COMPRESSION),
     ]
-    for name, build in report_builders(as_of).items():
-        outputs.append(lambda build=build, name=name: _publish_one(build, tables, f"{folder}/{name}.csv"))
+    for name, build in builders.items():
+        outputs.append(lambda build=build, name=name: _publish_one(build, tables, f"{folder}/{name}.csv", written[name]))
     with ThreadPoolExecutor(max_workers=PARALLEL_OUTPUTS) as pool:
         for future in [pool.submit(output) for output in outputs]:
             future.result()
@@ -106,23 +107,9 @@ def publish_all_reports(tables: HrTables, folder: str, as_of: dt.date | str = DE
             F.coalesce("n", F.lit(0)).cast("long").alias("row_count"),
         )
     )
-    counts = [roster_counts]
-    employees_schema = T.StructType(
-        [T.StructField(f.name.upper(), T.StringType(), True) for f in BASE_TABLES["employees"].fields]
-    )
-    departments_schema = T.StructType(
-        [T.StructField(f.name.upper(), T.StringType(), True) for f in BASE_TABLES["departments"].fields]
-    )
-    counts.append(_count_rows(spark, f"{folder}/all_employees.csv", employees_schema, "all_employees", "NULL"))
-    counts.append(_count_rows(spark, f"{folder}/all_departments.csv", departments_schema, "all_departments", "NULL"))
-    for name in report_builders(as_of):
-        schema = T.StructType([T.StructField(display_header(f.name), T.StringType(), True) for f in REPORTS[name].fields])
-        counts.append(_count_rows(spark, f"{folder}/{name}.csv", schema, name))
-    out = counts[0]
-    for frame in counts[1:]:
-        out = out.unionByName(frame)
-    # One row per department and report: small, and kept so that using the result reads no file again.
-    return spark.createDataFrame(out.collect(), out.schema)
+    # One row per department and report: small, and kept so that using the result reads nothing again.
+    counts = [tuple(row) for row in roster_counts.collect()] + [(name, count.get["row_count"]) for name, count in written.items()]
+    return spark.createDataFrame(counts, "report string, row_count bigint")
 
 
 def published_headers(spark: SparkSession, folder: str, published: DataFrame) -> DataFrame:
