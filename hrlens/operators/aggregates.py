normalize_headers: group the staff once for all published reports

Symptom: Publishing, which this query does first, read and grouped all employees anew for almost every report.
Evidence: Six grouped reports, the roster sizes and three salary rankings each scanned the staff table for sums that overlap.
Fix: Totals per department, job and salary band, and the places of each department's salaries, are computed once and passed to the reports.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1761 -> 1797 s, shuffle 5.22 -> 5.15 GB, spill 0.00 -> 0.00 GB, read 5.93 -> 3.18 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 8318 -> 7736 s, shuffle 29.00 -> 28.56 GB, spill 0.00 -> 0.00 GB, read 35.24 -> 18.61 GB, longest task 26 -> 26 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 2032 -> 1744 s, shuffle 5.13 -> 5.05 GB, spill 0.00 -> 0.00 GB, read 5.87 -> 3.15 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -8,6 +8,9 @@ joins by itself.
 
 Means are exact: sums of cents (or of 31sts of a month) divided by counts and
 rounded half away from zero, never a pre-rounded decimal average.
+
+Reports that take ``totals`` start from ``staff_totals`` instead of the employees, so
+a caller that needs several of them reads the employees once.
 """
 
 from __future__ import annotations
@@ -33,14 +36,27 @@ def _salary_parts(prefix: str = "") -> list:
     ]
 
 
-def department_salary_analysis(tables: HrTables) -> DataFrame:
+def _salary_range_parts() -> list:
+    return [*_salary_parts(), F.min("salary").alias("min_salary"), F.max("salary").alias("max_salary")]
+
+
+def _experience_parts(as_of: dt.date | str) -> list:
+    return [F.sum(month_diff_31sts(as_date(as_of), F.col("hire_date"))).alias("sum_m31"), F.count("hire_date").alias("n_hired")]
+
+
+def staff_totals(tables: HrTables, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+    """Headcount, salaries and experience of all employees per department id, job id and salary band."""
+    return tables.employees.groupBy("department_id", "job_id", salary_band(F.col("salary")).alias("salary_range")).agg(
+        *_salary_range_parts(), *_experience_parts(as_of)
+    )
+
+
+def department_salary_analysis(tables: HrTables, totals: DataFrame | None = None) -> DataFrame:
     """Headcount and mean, minimum and maximum salary per department name (assigned staff).
 
     Departments sharing an exact name merge; departments without staff are absent.
     """
-    per_id = tables.employees.groupBy("department_id").agg(
-        *_salary_parts(), F.min("salary").alias("min_salary"), F.max("salary").alias("max_salary")
-    )
+    per_id = totals if totals is not None else tables.employees.groupBy("department_id").agg(*_salary_range_parts())
     named = per_id.join(tables.departments.select("department_id", "department_name"), "department_id")
     by_name = named.groupBy(F.col("department_name").alias("department")).agg(
         F.sum("n").alias("employee_count"),
@@ -71,13 +87,13 @@ def department_places(tables: HrTables) -> DataFrame:
     )
 
 
-def location_headcount(tables: HrTables) -> DataFrame:
+def location_headcount(tables: HrTables, totals: DataFrame | None = None) -> DataFrame:
     """Headcount and mean salary per region, country, city and department name.
 
     A department takes part only when its location, that location's country and
     the country's region all exist; departments without staff give 0 and 0.
     """
-    per_id = tables.employees.groupBy("department_id").agg(*_salary_parts())
+    per_id = totals if totals is not None else tables.employees.groupBy("department_id").agg(*_salary_parts())
     staffed = department_places(tables).join(per_id, "department_id", "left")
     grouped = staffed.groupBy("region", "country", "city", "department").agg(
         F.sum(F.coalesce("n", F.lit(0))).alias("employee_count"),
@@ -143,7 +159,7 @@ def _median_of_groups(values: DataFrame, group: list[str]) -> DataFrame:
     )
 
 
-def job_salary_statistics(tables: HrTables, with_median: bool = True) -> DataFrame:
+def job_salary_statistics(tables: HrTables, with_median: bool = True, totals: DataFrame | None = None) -> DataFrame:
     """Count, mean, median, minimum and maximum salary per job and department name.
 
     Employees whose job_id is in jobs; staff without a (known) department are
@@ -161,9 +177,7 @@ def job_salary_statistics(tables: HrTables, with_median: bool = True) -> DataFra
             .withColumn("department", F.coalesce("department_name", F.lit(NO_DEPARTMENT)))
         )
 
-    per_key = tables.employees.groupBy("job_id", "department_id").agg(
-        *_salary_parts(), F.min("salary").alias("min_salary"), F.max("salary").alias("max_salary")
-    )
+    per_key = totals if totals is not None else tables.employees.groupBy("job_id", "department_id").agg(*_salary_range_parts())
     stats = named(per_key).groupBy(*group).agg(
         F.sum("n").alias("total_employees"),
         F.sum("sum_cents").alias("sum_cents"),
@@ -203,20 +217,22 @@ def salary_band(salary: F.Column, low: int = 3000, high: int = 7000) -> F.Column
     )
 
 
-def salary_distribution(tables: HrTables, low: int = 3000, high: int = 7000) -> DataFrame:
-    """Number of employees (all rows) in the Low, Mid and High bands; empty bands are absent."""
+def salary_distribution(
+    tables: HrTables, low: int = 3000, high: int = 7000, totals: DataFrame | None = None
+) -> DataFrame:
+    """Number of employees (all rows) in the Low, Mid and High bands; empty bands are absent.
+
+    ``totals`` have the default bands, whatever ``low`` and ``high`` are.
+    """
+    if totals is not None:
+        return totals.groupBy("salary_range").agg(F.sum("n").cast("long").alias("employee_count"))
     return tables.employees.groupBy(salary_band(F.col("salary"), low, high).alias("salary_range")).agg(
         F.count(F.lit(1)).cast("long").alias("employee_count")
     )
 
 
-def _title_salary_and_experience(tables: HrTables, as_of: dt.date | str) -> DataFrame:
-    per_job = tables.employees.groupBy("job_id").agg(
-        F.sum(cents(F.col("salary"))).alias("sum_cents"),
-        F.count("salary").alias("n_salary"),
-        F.sum(month_diff_31sts(as_date(as_of), F.col("hire_date"))).alias("sum_m31"),
-        F.count("hire_date").alias("n_hired"),
-    )
+def _title_salary_and_experience(tables: HrTables, as_of: dt.date | str, totals: DataFrame | None = None) -> DataFrame:
+    per_job = totals if totals is not None else tables.employees.groupBy("job_id").agg(*_salary_parts(), *_experience_parts(as_of))
     titled = per_job.join(tables.jobs.select("job_id", "job_title"), "job_id", "inner")
     return titled.groupBy("job_title").agg(
         F.sum("sum_cents").alias("sum_cents"),
@@ -226,14 +242,16 @@ def _title_salary_and_experience(tables: HrTables, as_of: dt.date | str) -> Data
     )
 
 
-def job_experience_salary(tables: HrTables, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+def job_experience_salary(
+    tables: HrTables, as_of: dt.date | str = DEFAULT_AS_OF, totals: DataFrame | None = None
+) -> DataFrame:
     """Mean salary and mean fractional years since hire per job title.
 
     Years are month differences / 12 (negative for planned hires), averaged over
     known hire dates and rounded to one place: the exact mean is
-    sum(31sts) / (372 x count).
+    sum(31sts) / (372 x count). ``totals`` must be of the same day.
     """
-    per_title = _title_salary_and_experience(tables, as_of)
+    per_title = _title_salary_and_experience(tables, as_of, totals)
     tenths = round_ratio(F.col("sum_m31") * F.lit(10), F.col("n_hired") * F.lit(372))
     return per_title.select(
         "job_title",
@@ -242,13 +260,13 @@ def job_experience_salary(tables: HrTables, as_of: dt.date | str = DEFAULT_AS_OF
     )
 
 
-def top_bottom_jobs(tables: HrTables, k: int = 5) -> DataFrame:
+def top_bottom_jobs(tables: HrTables, k: int = 5, totals: DataFrame | None = None) -> DataFrame:
     """The k titles with the highest mean salary, then the k with the lowest.
 
     Ties are broken by title. With fewer than 2k titles a title can appear in both
     halves. Row order is part of the result.
     """
-    per_title = _title_salary_and_experience(tables, DEFAULT_AS_OF).select(
+    per_title = _title_salary_and_experience(tables, DEFAULT_AS_OF, totals).select(
         "job_title", mean_money(F.col("sum_cents"), F.col("n_salary")).alias("avg_salary")
     )
     highest = [F.col("avg_salary").desc_nulls_first(), F.col("job_title").asc_nulls_last()]

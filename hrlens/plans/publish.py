@@ -22,6 +22,7 @@ from hrlens.functions.dates import DEFAULT_AS_OF
 from hrlens.operators import aggregates, rankings, sequences
 from hrlens.operators.cleaning import normalize_header_expr
 from hrlens.operators.lookups import department_rosters
+from hrlens.session import materialize
 from hrlens.sources.csv_files import (
     hadoop_fs,
     list_csv_entries,
@@ -45,21 +46,27 @@ def _publish_one(build: Callable[[HrTables], DataFrame], tables: HrTables, path:
     write_report(_count_rows(build(tables), written), path, compression=COMPRESSION)
 
 
-def report_builders(as_of: dt.date | str = DEFAULT_AS_OF) -> dict[str, Callable[[HrTables], DataFrame]]:
-    """The thirteen published reports, in publishing order."""
+def report_builders(
+    as_of: dt.date | str = DEFAULT_AS_OF, totals: DataFrame | None = None, places: DataFrame | None = None
+) -> dict[str, Callable[[HrTables], DataFrame]]:
+    """The thirteen published reports, in publishing order.
+
+    With ``totals`` (``staff_totals`` of ``as_of``) and ``places`` (``salary_places``) of the same tables, the
+    reports made of them do not group the employees again.
+    """
     return {
-        "salary_rank": rankings.salary_rank,
-        "salary_quartiles": rankings.salary_quartiles,
+        "salary_rank": lambda t: rankings.salary_rank(t, places),
+        "salary_quartiles": lambda t: rankings.salary_quartiles(t, places=places),
         "tenure_comparison": lambda t: sequences.tenure_comparison(t, as_of),
-        "top_salaries": rankings.top_salaries,
+        "top_salaries": lambda t: rankings.top_salaries(t, places=places),
         "salary_growth": sequences.salary_growth,
         "job_history_analysis": lambda t: sequences.job_history_analysis(t, as_of),
-        "location_headcount": aggregates.location_headcount,
-        "job_salary_statistics": aggregates.job_salary_statistics,
-        "salary_distribution": aggregates.salary_distribution,
-        "department_salary_analysis": aggregates.department_salary_analysis,
-        "job_experience_salary": lambda t: aggregates.job_experience_salary(t, as_of),
-        "top_bottom_jobs": aggregates.top_bottom_jobs,
+        "location_headcount": lambda t: aggregates.location_headcount(t, totals),
+        "job_salary_statistics": lambda t: aggregates.job_salary_statistics(t, totals=totals),
+        "salary_distribution": lambda t: aggregates.salary_distribution(t, totals=totals),
+        "department_salary_analysis": lambda t: aggregates.department_salary_analysis(t, totals),
+        "job_experience_salary": lambda t: aggregates.job_experience_salary(t, as_of, totals),
+        "top_bottom_jobs": lambda t: aggregates.top_bottom_jobs(t, totals=totals),
         "job_turnover_analysis": aggregates.job_turnover_analysis,
     }
 
@@ -82,7 +89,9 @@ def publish_all_reports(tables: HrTables, folder: str, as_of: dt.date | str = DE
     # cluster is not idle while one small output finishes its last task.
     roster_rows = department_rosters(tables)
     rosters = f"{folder}/{ROSTER_FOLDER}"
-    builders = report_builders(as_of)
+    # Written once, since most reports start from these groups of the staff.
+    totals = materialize(aggregates.staff_totals(tables, as_of), "staff-totals")
+    builders = report_builders(as_of, totals, rankings.salary_places(tables))
     written = {name: Observation() for name in ["all_employees", "all_departments", *builders]}
     staff = replace(tables, employees=_count_rows(tables.employees, written["all_employees"]))
     departments = replace(tables, departments=_count_rows(tables.departments, written["all_departments"]))
@@ -97,11 +106,11 @@ def publish_all_reports(tables: HrTables, folder: str, as_of: dt.date | str = DE
         for future in [pool.submit(output) for output in outputs]:
             future.result()
 
-    # Roster sizes come from the roster rows themselves (a grouped count), not from
-    # listing every department's folder again.
+    # Roster sizes come from the totals, not from listing every department's folder again.
+    ids = tables.departments.select("department_id")
+    roster_sizes = totals.join(ids, "department_id").groupBy("department_id").agg(F.sum("n").alias("n"))
     roster_counts = (
-        tables.departments.select("department_id")
-        .join(department_rosters(tables).groupBy("department_id").agg(F.count(F.lit(1)).alias("n")), "department_id", "left")
+        ids.join(roster_sizes, "department_id", "left")
         .select(
             F.concat(F.lit("dept_"), F.col("department_id").cast("string")).alias("report"),
             F.coalesce("n", F.lit(0)).cast("long").alias("row_count"),

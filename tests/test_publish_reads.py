@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
-from edge_tables import EMPLOYEES, edge_tables
+from dataclasses import replace
+
+from edge_tables import EMPLOYEES, HISTORY, edge_tables
+from helpers import assert_same_rows
 from pyspark.sql.readwriter import DataFrameReader
 
-from hrlens.plans.publish import publish_all_reports
+from hrlens.operators.aggregates import staff_totals
+from hrlens.operators.rankings import salary_places
+from hrlens.plans.publish import publish_all_reports, report_builders
 
 
 def test_rows_are_counted_without_reading_the_files_again(spark, scratch, monkeypatch):
@@ -17,3 +22,27 @@ def test_rows_are_counted_without_reading_the_files_again(spark, scratch, monkey
     assert (counts["dept_3"], counts["dept_4"]) == (0, 4)
     counts = {r.report: r.row_count for r in publish_all_reports(without_staff, f"{scratch}/empty").collect()}
     assert (counts["all_employees"], counts["salary_rank"], counts["location_headcount"], counts["dept_1"]) == (0, 0, 4, 0)
+
+
+def test_reports_from_shared_groups_equal_those_from_the_staff(spark):
+    # Made up: a repeated person, one without any known value, and one whose ids are in no other table.
+    odd = [EMPLOYEES[9], (13, None, "Wu", "e13", None, None, "ENG", None, None, None, 2), (14, "X", "Y", "e14", None, None, "?", None, None, None, 9)]
+    for tables in (edge_tables(spark, employees=[*EMPLOYEES, *odd], job_history=[*HISTORY, HISTORY[0]]), edge_tables(spark, employees=[])):
+        alone = report_builders("2024-02-29")
+        shared = report_builders("2024-02-29", staff_totals(tables, "2024-02-29"), salary_places(tables))
+        for name, build in alone.items():
+            assert_same_rows(shared[name](tables).collect(), build(tables).collect(), context=name)
+
+
+def test_publishing_groups_the_staff_once(spark, scratch):
+    tables = edge_tables(spark)
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    employees = tables.employees.mapInArrow(counted, tables.employees.schema)
+    publish_all_reports(replace(tables, employees=employees), scratch)
+    assert rows_read.value <= 16 * len(EMPLOYEES)
