refresh_dashboard: read the employee dump once for the headline metrics

Symptom: The one metric row parsed the whole published employee dump twice.
Evidence: The plan scanned the dump once for the headcount and once more for the fallback salary and length of service.
Fix: The headcount is now a subquery like the other metrics of the staff, and Spark computes them in one pass.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2224 -> 2073 s, shuffle 5.22 -> 5.15 GB, spill 0.00 -> 0.00 GB, read 7.75 -> 4.21 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 9542 -> 9034 s, shuffle 29.00 -> 28.56 GB, spill 0.00 -> 0.00 GB, read 46.21 -> 24.84 GB, longest task 31 -> 26 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 2208 -> 2011 s, shuffle 5.13 -> 5.05 GB, spill 0.00 -> 0.00 GB, read 7.66 -> 4.17 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -159,19 +159,20 @@ def kpi_summary(
     """The six metric values in one row.
 
     Each metric is a one-row frame; the other five enter as scalar subqueries,
-    so the row is built without joins.
+    so the row is built without joins. Spark computes subqueries over one table in
+    one pass, so the metrics that read the employees are all among these five.
     """
 
     def value(frame: DataFrame) -> Column:
         return frame.select("value").scalar()
 
-    return total_employees.select(
-        F.col("value").cast("long").alias("total_employees"),
+    return top_location.select(
+        value(total_employees).cast("long").alias("total_employees"),
         value(max_salary).cast("decimal(12,2)").alias("max_salary"),
         value(largest_department).cast("string").alias("largest_department"),
         value(highest_turnover_role).cast("string").alias("highest_turnover_role"),
         value(average_tenure).cast("double").alias("average_tenure"),
-        value(top_location).cast("string").alias("top_location"),
+        F.col("value").cast("string").alias("top_location"),
     )
 
 

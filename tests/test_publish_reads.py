@@ -1,13 +1,16 @@
-"""Publishing reads the tables no more often than the outputs need."""
+"""Publishing and the dashboard read the staff no more often than they need."""
 
 from __future__ import annotations
 
+import re
 from dataclasses import replace
+from decimal import Decimal
 
 from edge_tables import EMPLOYEES, HISTORY, edge_tables
 from helpers import assert_same_rows
 from pyspark.sql.readwriter import DataFrameReader
 
+from hrlens.operators import metrics
 from hrlens.operators.aggregates import staff_totals
 from hrlens.operators.rankings import salary_places
 from hrlens.plans.publish import publish_all_reports, report_builders
@@ -46,3 +49,23 @@ def test_publishing_groups_the_staff_once(spark, scratch):
     employees = tables.employees.mapInArrow(counted, tables.employees.schema)
     publish_all_reports(replace(tables, employees=employees), scratch)
     assert rows_read.value <= 16 * len(EMPLOYEES)
+
+
+def test_headline_metrics_read_the_staff_once(spark):
+    staff = edge_tables(spark).employees
+    report = spark.createDataFrame(
+        [("Lab", "Brill", "Engineer", 3, 5.0, Decimal(7), 2)],
+        "department string, city string, job_title string, employee_count long, turnover_rate double, max_salary decimal(12,2), tenure long",
+    )
+    row = metrics.kpi_summary(
+        total_employees=metrics.kpi_total_employees(staff),
+        max_salary=metrics.kpi_max_salary(report, staff),
+        largest_department=metrics.kpi_largest_department(report),
+        highest_turnover_role=metrics.kpi_highest_turnover_role(report),
+        average_tenure=metrics.kpi_average_tenure(report, staff),
+        top_location=metrics.kpi_top_location(report),
+    )
+    plan = row._jdf.queryExecution().executedPlan().toString()
+    columns = {re.sub(r"#\d+L?", "", found) for found in re.findall(r"FileScan parquet \[([^\]]*)\]", plan)}
+    assert columns == {"hire_date,salary"}
+    assert [tuple(r) for r in row.collect()] == [(12, Decimal(7), "Lab", "Engineer", 2.0, "Brill")]
